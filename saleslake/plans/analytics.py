@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from saleslake import storage
 from saleslake.functions.dates import month_key
 from saleslake.functions.numeric import round_half_even
 from saleslake.operators.geo import in_box_rows
@@ -66,7 +67,7 @@ def growth_by_state(silver: DataFrame, days: int = 30) -> DataFrame:
 
 def _revenue_by(silver: DataFrame, key: str) -> DataFrame:
     g = silver.where(F.col(key).isNotNull()).groupBy(key).agg(total("price").alias("total_sales"))
-    return g.withColumn("total_sales", round_half_even(F.col("total_sales")))
+    return storage.materialize(g.withColumn("total_sales", round_half_even(F.col("total_sales"))))
 
 
 def rank_products_by_revenue(silver: DataFrame) -> DataFrame:

@@ -31,10 +31,6 @@ def ts_literal(run_ts: str | dt.datetime) -> Column:
     return F.lit(str(run_ts)).cast("timestamp_ntz")
 
 
-def _rounded(cols: dict[str, Column], digits: int) -> list[Column]:
-    return [round_half_even(c, digits).alias(name) for name, c in cols.items()]
-
-
 def mart_category(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Revenue, mean price, priced-sale count and mean rating per category (2 places)."""
     g = silver.where(F.col("category").isNotNull()).groupBy("category").agg(
@@ -129,8 +125,8 @@ def mart_geo(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> D
         )
     )
     four = ["total_sales", "avg_ticket", "avg_rating", "latitude", "longitude", "avg_freight", "avg_distance_km"]
-    g = g.withColumns({c: round_half_even(F.col(c), 4) for c in four}).withColumn(
-        "updated_at", ts_literal(run_ts)
+    g = storage.materialize(
+        g.withColumns({c: round_half_even(F.col(c), 4) for c in four}).withColumn("updated_at", ts_literal(run_ts))
     )
     g = equal_width_tiers(average_rank(g, "total_sales", "sales_rank"), "total_sales", "performance_tier")
     return g.select(
@@ -205,8 +201,8 @@ def kpi_top_states(
         F.avg("rating").alias("avg_rating"),
         F.avg("freight").alias("avg_freight"),
     )
-    g = g.withColumns(
-        {c: round_half_even(F.col(c)) for c in ["total_sales", "avg_ticket", "avg_rating", "avg_freight"]}
+    g = storage.materialize(
+        g.withColumns({c: round_half_even(F.col(c)) for c in ["total_sales", "avg_ticket", "avg_rating", "avg_freight"]})
     )
     g = share_of_total(g, "total_sales", "sales_share")
     return top_k(g, "total_sales", "state", k).select(
@@ -229,7 +225,9 @@ def kpi_categories(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS
         F.avg("price").alias("avg_ticket"),
         F.avg("rating").alias("avg_rating"),
     )
-    g = g.withColumns({c: round_half_even(F.col(c)) for c in ["total_sales", "avg_ticket", "avg_rating"]})
+    g = storage.materialize(
+        g.withColumns({c: round_half_even(F.col(c)) for c in ["total_sales", "avg_ticket", "avg_rating"]})
+    )
     g = share_of_total(g, "total_sales", "sales_share")
     return sort_desc(g, "total_sales", "category").select(
         "category",

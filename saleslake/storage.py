@@ -75,6 +75,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used for small aggregated tables that later steps read several times
+    (ranks, shares, tiers), so the large input is scanned once; the files
+    survive the loss of any executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_version() -> str:
     """A sortable, unique version name: nanosecond clock, then a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
