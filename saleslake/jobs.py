@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from saleslake import storage
 from saleslake.operators.cleaning import assert_dates_ok, check_dates, clean_texts, coerce_numbers, dedup_keep_first
+from saleslake.operators.partitioning import spread
 from saleslake.operators.geo import add_distance, lookup_region as add_region, repair_coordinates as repair
 from saleslake.plans import analytics, gold
 from saleslake.plans.audit import bronze_load_audit as audit_bronze
@@ -37,9 +38,14 @@ from saleslake.streaming.landing import stream_land_payloads as stream_land
 from saleslake.streaming.silver import stream_silver_history as stream_silver
 
 
+# Inputs whose rows are parsed JSON, so that row work dominates their cost.
+_PARSED_INPUTS = {"api_payloads", "bronze_sales"}
+
+
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An input table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """An input table ``<tables_dir>/<name>.parquet``; JSON-bearing tables are spread over all cores."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in _PARSED_INPUTS else df
 
 
 def lake_for(spark: SparkSession, tables_dir: str) -> storage.Lake:

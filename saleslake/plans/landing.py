@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from saleslake import storage
 from saleslake.plans.gold import DEFAULT_RUN_TS, ts_literal
 from saleslake.schema import BRONZE_SCHEMA
-from saleslake.sources.payloads import landed_payloads, rejected_payloads
+from saleslake.operators.partitioning import spread
+from saleslake.sources.payloads import landed_payloads, rejected_payloads, with_validity
 
 DEFAULT_LAND_DATE = "2024-07-01"
 
 
-def payload_documents(payloads: DataFrame) -> DataFrame:
+def payload_documents(payloads: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Documents of the landing responses: ``fetched_at, payload_id, position, data``.
 
     Each element of a landed array is one document, object or not, as compact
     JSON text.  Positions start at 1.
     """
-    return landed_payloads(payloads).select(
+    return landed_payloads(payloads, checked).select(
         "fetched_at",
         "payload_id",
         F.posexplode("items").alias("pos", "item"),
@@ -62,9 +63,10 @@ def land_bronze_partition(
     """
     storage.create_layers(spark, lake)
     day = F.lit(str(run_date)).cast("date")
+    checked = with_validity(spread(payloads)).persist()
 
     storage.replace_partitions(
-        rejected_payloads(payloads).withColumn("partition_date", day),
+        rejected_payloads(payloads, checked).withColumn("partition_date", day),
         lake.quarantine("payloads"),
         "partition_date",
     )
@@ -73,12 +75,15 @@ def land_bronze_partition(
     top = bronze.where(F.col("partition_date") != day).agg(F.max("id")).first()[0]
     first_id = (top or 0) + 1
 
-    docs = payload_documents(payloads)
+    docs = payload_documents(payloads, checked)
     rows = number_documents(docs, first_id).select(
         "id", "data", ts_literal(run_ts).alias("ingestion_time"), day.alias("partition_date")
     )
-    if rows.isEmpty():
-        raise ValueError(f"no valid API response to land for {run_date}")
-    storage.replace_partitions(rows, lake.bronze, "partition_date")
+    try:
+        if checked.where("valid").isEmpty():
+            raise ValueError(f"no valid API response to land for {run_date}")
+        storage.replace_partitions(rows, lake.bronze, "partition_date")
+    finally:
+        checked.unpersist()
     landed = storage.read_partitioned(spark, lake.bronze, BRONZE_SCHEMA)
     return landed.where(F.col("partition_date") == day)

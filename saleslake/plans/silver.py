@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from saleslake import storage
 from saleslake.operators.cleaning import assert_dates_ok, dedup_keep_first, type_sales
 from saleslake.operators.geo import enrich_geography
+from saleslake.operators.partitioning import spread
 from saleslake.plans.gold import DEFAULT_RUN_TS, ts_literal
 from saleslake.schema import SALE_KEY, SILVER_BASIC_COLUMNS, SILVER_GEO_COLUMNS, SILVER_SCHEMA
 from saleslake.sources.documents import flatten_documents
@@ -64,12 +65,18 @@ def build_silver(
     without bronze rows writes nothing, keeps the old silver and returns no
     rows.  Otherwise the whole silver table is replaced by one new snapshot.
     """
-    typed = prepare_sales(bronze_day(bronze, run_date))
-    assert_dates_ok(typed)
-    silver = silver_of_day(typed, run_ts, geo)
-    if typed.isEmpty():
-        return spark.createDataFrame([], silver.schema)
-    return spark.read.parquet(storage.publish(silver, lake.silver))
+    typed = prepare_sales(spread(bronze_day(bronze, run_date))).persist()
+    try:
+        counts = typed.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("date_ok")).alias("bad")).first()
+        if counts["bad"]:
+            assert_dates_ok(typed)
+        silver = silver_of_day(typed, run_ts, geo)
+        if counts["rows"] == 0:
+            return spark.createDataFrame([], silver.schema)
+        folder = storage.publish(silver, lake.silver)
+    finally:
+        typed.unpersist()
+    return spark.read.parquet(folder)
 
 
 def rebuild_silver_history(
@@ -84,13 +91,17 @@ def rebuild_silver_history(
     load day wins, and within that day the lowest id.  The quarantine keeps
     ``id, partition_date, date_text`` of the rejected rows.
     """
-    typed = prepare_sales(bronze)
-    storage.publish(
-        typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text"),
-        lake.quarantine("silver_history_dates"),
-    )
-    kept = dedup_keep_first(typed.where("date_ok"), SALE_KEY, ("partition_date", "id"))
-    return spark.read.parquet(storage.publish(to_silver(kept, run_ts), lake.silver))
+    typed = prepare_sales(spread(bronze)).persist()
+    try:
+        storage.publish(
+            typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text"),
+            lake.quarantine("silver_history_dates"),
+        )
+        kept = dedup_keep_first(typed.where("date_ok"), SALE_KEY, ("partition_date", "id"))
+        folder = storage.publish(to_silver(kept, run_ts), lake.silver)
+    finally:
+        typed.unpersist()
+    return spark.read.parquet(folder)
 
 
 def backfill_silver_by_day(
@@ -118,7 +129,8 @@ def backfill_silver_by_day(
 
     for i in range(0, len(pending), days_per_job):
         chunk = pending[i : i + days_per_job]
-        typed = prepare_sales(bronze.where(F.col("partition_date").isin([F.lit(d).cast("date") for d in chunk])))
+        days_of_chunk = bronze.where(F.col("partition_date").isin([F.lit(d).cast("date") for d in chunk]))
+        typed = prepare_sales(spread(days_of_chunk)).persist()
         failed = typed.where(~F.col("date_ok")).groupBy(F.col("partition_date").alias("run_date")).agg(
             F.count(F.lit(1)).alias("bad_dates")
         )
@@ -130,6 +142,7 @@ def backfill_silver_by_day(
         storage.replace_partitions(rows_with_run_date(good, run_ts), out_path, "run_date")
         if not failed.isEmpty():
             storage.replace_partitions(failed, failed_path, "run_date")
+        typed.unpersist()
 
     result = storage.read_partitioned(spark, out_path, _by_day_schema())
     failed_days = storage.read_partitioned(spark, failed_path, _failed_schema())
@@ -189,7 +202,8 @@ def upsert_silver_by_day(
     for i in range(0, len(pending), days_per_commit):
         chunk = pending[i : i + days_per_commit]
         stamp = ts_literal(run_ts) if run_ts is not None else F.localtimestamp()
-        typed = prepare_sales(bronze.where(F.col("partition_date").isin([F.lit(d).cast("date") for d in chunk])))
+        days_of_chunk = bronze.where(F.col("partition_date").isin([F.lit(d).cast("date") for d in chunk]))
+        typed = prepare_sales(spread(days_of_chunk)).persist()
         bad = typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text")
         if not bad.isEmpty():
             storage.replace_partitions(bad, quarantine, "partition_date")
@@ -204,6 +218,7 @@ def upsert_silver_by_day(
         version = f"{storage.new_version()}_through_{chunk[-1]}"
         merged.write.mode("errorifexists").parquet(f"{target}/_v/{version}")
         storage.commit_versions(spark, {target: version})
+        typed.unpersist()
 
     return storage.read_snapshot(spark, target, SILVER_SCHEMA).select(*SILVER_GEO_COLUMNS)
 

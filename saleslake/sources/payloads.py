@@ -59,7 +59,7 @@ def explode_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def landed_payloads(payloads: DataFrame) -> DataFrame:
+def landed_payloads(payloads: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """The valid responses that land: per url, the one fetched last (larger payload_id on ties).
 
     A retry therefore replaces the earlier attempts of the same url.  The
@@ -67,7 +67,7 @@ def landed_payloads(payloads: DataFrame) -> DataFrame:
     aggregation), and the bodies are then kept with a semi join on payload_id,
     so no body moves through a window.
     """
-    checked = with_validity(payloads)
+    checked = checked if checked is not None else with_validity(payloads)
     winners = (
         checked.where("valid")
         .groupBy("url")
@@ -76,6 +76,7 @@ def landed_payloads(payloads: DataFrame) -> DataFrame:
     return checked.join(winners, "payload_id", "left_semi")
 
 
-def rejected_payloads(payloads: DataFrame) -> DataFrame:
+def rejected_payloads(payloads: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """The responses that fail validation: ``payload_id, url, status, fetched_at``."""
-    return with_validity(payloads).where(~F.col("valid")).select("payload_id", "url", "status", "fetched_at")
+    checked = checked if checked is not None else with_validity(payloads)
+    return checked.where(~F.col("valid")).select("payload_id", "url", "status", "fetched_at")
