@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from saleslake import storage
 from saleslake.operators.cleaning import assert_dates_ok, dedup_keep_first, type_sales
@@ -109,7 +110,7 @@ def backfill_silver_by_day(
     bronze: DataFrame,
     lake: storage.Lake,
     run_ts: str | dt.datetime = DEFAULT_RUN_TS,
-    days_per_job: int = 16,
+    days_per_job: int = 31,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the daily silver build for every load day, each day on its own; returns (rows, failed days).
 
@@ -157,24 +158,13 @@ def rows_with_run_date(good: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
 
 
 def _by_day_schema():
-    from pyspark.sql import types as T
-
     return T.StructType([T.StructField("run_date", T.DateType())] + list(SILVER_SCHEMA.fields))
 
 
 def _failed_schema():
-    from pyspark.sql import types as T
-
     return T.StructType([T.StructField("run_date", T.DateType()), T.StructField("bad_dates", T.LongType())])
 
 
-def _through(version: str | None) -> str | None:
-    # Upsert snapshots are named <version>_through_<last merged day>.
-    if version and "_through_" in version:
-        return version.rsplit("_through_", 1)[1]
-    return None
-
-
 def upsert_silver_by_day(
     spark: SparkSession,
     bronze: DataFrame,
@@ -183,21 +173,25 @@ def upsert_silver_by_day(
     days_per_commit: int = 16,
     table: str | None = None,
 ) -> DataFrame:
-    """Merge bronze load days into silver in ascending order, newer rows replacing stored ones.
-
-    Each merge deduplicates the day as the daily build does (bad-date rows go
-    to quarantine instead of failing), removes the stored rows whose sale key
-    the day holds (a null-safe anti join) and adds the day's rows.  The last
-    merged day is part of the committed snapshot's name, so a restart resumes
-    after it and a day already merged is never applied again.  With
-    ``days_per_commit`` > 1 several days merge in one commit, with the same
-    result: per key, the row of the latest day, lowest id within it.
+    """Merge bronze load days into silver by sale key, the newer day's row replacing the stored one.
+
+    Days are merged in ascending order.  Each merge types and deduplicates
+    its days as the daily build does (bad-date rows go to quarantine instead
+    of failing), then keeps, per sale key, the row of the latest load day and
+    within it the lowest id, over the stored rows and the new ones together.
+    Stored rows carry their load day, so a day that lands late (older than
+    days already merged) still loses to newer rows.  Every merged day is
+    recorded after its commit; a restart merges only unrecorded days, and
+    replaying a recorded day would give the same rows.  ``days_per_commit``
+    days share one commit with the same result as merging them one by one.
     """
     target = table or lake.path("silver", "sales_upserted")
+    merged_log = lake.state("upsert_merged_days")
     quarantine = lake.quarantine("upsert_dates")
-    last = _through(storage.current_version(spark, target))
+    done = set(storage.list_names(spark, merged_log))
     days = sorted(str(r[0]) for r in bronze.select("partition_date").distinct().collect())
-    pending = [d for d in days if last is None or d > last]
+    pending = [d for d in days if d not in done]
+    stored_schema = T.StructType(list(SILVER_SCHEMA.fields) + [T.StructField("load_day", T.DateType())])
 
     for i in range(0, len(pending), days_per_commit):
         chunk = pending[i : i + days_per_commit]
@@ -207,20 +201,19 @@ def upsert_silver_by_day(
         bad = typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text")
         if not bad.isEmpty():
             storage.replace_partitions(bad, quarantine, "partition_date")
-        newest = dedup_keep_first(typed.where("date_ok"), SALE_KEY, (F.col("partition_date").desc(), "id"))
         incoming = enrich_geography(
-            newest.withColumns({"bronze_id": F.col("id"), "processed_at": stamp})
-        ).select(*SILVER_GEO_COLUMNS)
-        stored = storage.read_snapshot(spark, target, SILVER_SCHEMA)
-        keys = incoming.select(*SALE_KEY)
-        kept = stored.join(keys, [stored[k].eqNullSafe(keys[k]) for k in SALE_KEY], "left_anti")
-        merged = kept.unionByName(incoming)
-        version = f"{storage.new_version()}_through_{chunk[-1]}"
-        merged.write.mode("errorifexists").parquet(f"{target}/_v/{version}")
-        storage.commit_versions(spark, {target: version})
+            typed.where("date_ok").withColumns({"bronze_id": F.col("id"), "processed_at": stamp})
+        ).select(*SILVER_GEO_COLUMNS, F.col("partition_date").alias("load_day"))
+        stored = storage.read_snapshot(spark, target, stored_schema)
+        merged = dedup_keep_first(
+            stored.unionByName(incoming), SALE_KEY, (F.col("load_day").desc(), "bronze_id")
+        )
+        storage.publish(merged, target)
+        for d in chunk:
+            storage.touch(spark, f"{merged_log}/{d}")
         typed.unpersist()
 
-    return storage.read_snapshot(spark, target, SILVER_SCHEMA).select(*SILVER_GEO_COLUMNS)
+    return storage.read_snapshot(spark, target, stored_schema).select(*SILVER_GEO_COLUMNS)
 
 
 def silver_keys(df: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:

@@ -220,3 +220,15 @@ def test_upsert_by_day(spark, tables, bronze_rows, days_per_commit):
     _assert_rows(got, _silver_expected(want))
     again = upsert_silver_by_day(spark, bronze, lake, RUN_TS, days_per_commit=days_per_commit).collect()
     assert sorted(r["bronze_id"] for r in again) == sorted(r["bronze_id"] for r in got)
+
+
+def test_upsert_late_day_loses_to_newer_days(spark, tables, bronze_rows):
+    lake = fresh_lake(spark, tables, seed=False)
+    bronze = jobs.read_input(spark, tables, "bronze_sales").where("partition_date >= '2024-06-20'")
+    late = "2024-06-24"
+    upsert_silver_by_day(spark, bronze.where(f"partition_date <> '{late}'"), lake, RUN_TS, days_per_commit=3)
+    got = upsert_silver_by_day(spark, bronze, lake, RUN_TS, days_per_commit=3).collect()
+    rows_in = [r for r in bronze_rows if r["partition_date"] >= dt.date(2024, 6, 20)]
+    sales = [s for s in map(brute.sale, rows_in) if s["date_ok"]]
+    want = brute.dedup_first(sales, lambda s: (-s["partition_date"].toordinal(), s["bronze_id"]))
+    _assert_rows(got, _silver_expected(want))
