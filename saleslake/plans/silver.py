@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from saleslake import storage
@@ -64,7 +64,9 @@ def build_silver(
 
     A malformed purchase date fails the job before anything is written.  A day
     without bronze rows writes nothing, keeps the old silver and returns no
-    rows.  Otherwise the whole silver table is replaced by one new snapshot.
+    rows.  Otherwise the whole silver table is replaced by one new snapshot,
+    and the build is recorded in the ``silver_builds`` audit table with the
+    row count observed during the write.
     """
     typed = prepare_sales(spread(bronze_day(bronze, run_date))).persist()
     try:
@@ -74,9 +76,16 @@ def build_silver(
         silver = silver_of_day(typed, run_ts, geo)
         if counts["rows"] == 0:
             return spark.createDataFrame([], silver.schema)
-        folder = storage.publish(silver, lake.silver)
+        written = Observation("silver_rows")
+        folder = storage.publish(silver.observe(written, F.count(F.lit(1)).alias("rows")), lake.silver)
     finally:
         typed.unpersist()
+    record = [(dt.date.fromisoformat(str(run_date)), counts["rows"], written.get["rows"], geo, folder)]
+    storage.replace_partitions(
+        spark.createDataFrame(record, "run_date date, bronze_rows bigint, silver_rows bigint, geo boolean, version string"),
+        lake.audit("silver_builds"),
+        "run_date",
+    )
     return spark.read.parquet(folder)
 
 
