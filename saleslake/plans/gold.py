@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from saleslake import storage
 from saleslake.functions.dates import month_key
 from saleslake.functions.numeric import round_half_even
+from saleslake.functions.geo import in_box
 from saleslake.operators.geo import in_box_rows
 from saleslake.operators.measures import average_rank, equal_width_tiers, share_of_total, sort_desc, top_k, total
 from saleslake.operators.periods import cutoff_date, period_sums, with_growth
@@ -31,14 +32,56 @@ def ts_literal(run_ts: str | dt.datetime) -> Column:
     return F.lit(str(run_ts)).cast("timestamp_ntz")
 
 
-def mart_category(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Revenue, mean price, priced-sale count and mean rating per category (2 places)."""
-    g = silver.where(F.col("category").isNotNull()).groupBy("category").agg(
+def sales_measures() -> list[Column]:
+    """Raw per-group measures shared by the sales marts and the KPI tables."""
+    return [
         total("price").alias("total_sales"),
-        F.avg("price").alias("avg_price"),
         F.count("price").alias("sales_count"),
+        F.avg("price").alias("avg_price"),
         F.avg("rating").alias("avg_rating"),
-    )
+        F.avg("freight").alias("avg_freight"),
+    ]
+
+
+def geo_measures(inside: Column) -> list[Column]:
+    """Raw measures of the geographic mart over the rows where ``inside`` holds."""
+
+    def w(c: str) -> Column:
+        return F.when(inside, F.col(c))
+
+    return [
+        F.count_if(F.coalesce(inside, F.lit(False))).alias("geo_rows"),
+        F.coalesce(F.sum(w("price")), F.lit(0.0)).alias("geo_total_sales"),
+        F.count(w("price")).alias("geo_sales_count"),
+        F.avg(w("price")).alias("geo_avg_ticket"),
+        F.avg(w("rating")).alias("geo_avg_rating"),
+        F.avg(w("lat")).alias("geo_latitude"),
+        F.avg(w("lon")).alias("geo_longitude"),
+        F.avg(w("freight")).alias("geo_avg_freight"),
+        F.avg(w("distance_km")).alias("geo_avg_distance_km"),
+    ]
+
+
+def group_sales(silver: DataFrame, key: str) -> DataFrame:
+    """Raw sales measures per non-null ``key``."""
+    return silver.where(F.col(key).isNotNull()).groupBy(key).agg(*sales_measures())
+
+
+def monthly_groups(silver: DataFrame) -> DataFrame:
+    """Raw sales measures per ``year_month`` (``NaT`` for NULL dates)."""
+    return silver.groupBy(month_key(F.col("purchase_date")).alias("year_month")).agg(*sales_measures())
+
+
+def geo_groups(silver: DataFrame) -> DataFrame:
+    """Raw geographic measures per (state, region) over in-box rows with a state."""
+    rows = in_box_rows(silver).where(F.col("state").isNotNull())
+    return rows.groupBy("state", "region").agg(*geo_measures(F.lit(True)))
+
+
+# Finishing steps: raw group measures to the published columns.
+
+
+def finish_category(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
     return g.select(
         "category",
         round_half_even(F.col("total_sales")).alias("total_sales"),
@@ -49,14 +92,7 @@ def mart_category(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS)
     )
 
 
-def mart_state(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Revenue, priced-sale count, mean rating and mean freight per state as stored (2 places)."""
-    g = silver.where(F.col("state").isNotNull()).groupBy("state").agg(
-        total("price").alias("total_sales"),
-        F.count("price").alias("sales_count"),
-        F.avg("rating").alias("avg_rating"),
-        F.avg("freight").alias("avg_freight"),
-    )
+def finish_state(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
     return g.select(
         "state",
         round_half_even(F.col("total_sales")).alias("total_sales"),
@@ -67,13 +103,7 @@ def mart_state(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) ->
     )
 
 
-def mart_monthly(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Revenue, priced-sale count and mean rating per ``yyyy-MM``; NULL dates form ``NaT``."""
-    g = silver.groupBy(month_key(F.col("purchase_date")).alias("year_month")).agg(
-        total("price").alias("total_sales"),
-        F.count("price").alias("sales_count"),
-        F.avg("rating").alias("avg_rating"),
-    )
+def finish_monthly(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
     return g.select(
         "year_month",
         round_half_even(F.col("total_sales")).alias("total_sales"),
@@ -83,53 +113,37 @@ def mart_monthly(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS)
     )
 
 
-def product_totals(silver: DataFrame) -> DataFrame:
-    """Per product: rounded revenue, priced-sale count and rounded mean rating."""
-    g = silver.where(F.col("product").isNotNull()).groupBy("product").agg(
-        total("price").alias("total_sales"),
-        F.count("price").alias("sales_count"),
-        F.avg("rating").alias("avg_rating"),
-    )
-    return g.select(
+def finish_top_products(g: DataFrame, run_ts: str | dt.datetime, k: int = 20) -> DataFrame:
+    rounded = g.select(
         "product",
         round_half_even(F.col("total_sales")).alias("total_sales"),
         "sales_count",
         round_half_even(F.col("avg_rating")).alias("avg_rating"),
     )
-
-
-def mart_top_products(
-    silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS, k: int = 20
-) -> DataFrame:
-    """The k products with the most rounded revenue (not units); ties by product ascending."""
-    return top_k(product_totals(silver), "total_sales", "product", k).withColumn(
-        "updated_at", ts_literal(run_ts)
-    )
-
-
-def mart_geo(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """In-box sales per (state, region): eight measures to 4 places, average rank and tier."""
-    g = (
-        in_box_rows(silver)
-        .where(F.col("state").isNotNull())
-        .groupBy("state", "region")
-        .agg(
-            total("price").alias("total_sales"),
-            F.count("price").alias("sales_count"),
-            F.avg("price").alias("avg_ticket"),
-            F.avg("rating").alias("avg_rating"),
-            F.avg("lat").alias("latitude"),
-            F.avg("lon").alias("longitude"),
-            F.avg("freight").alias("avg_freight"),
-            F.avg("distance_km").alias("avg_distance_km"),
-        )
+    return top_k(rounded, "total_sales", "product", k).withColumn("updated_at", ts_literal(run_ts))
+
+
+def finish_geo(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+    four = {
+        "total_sales": "geo_total_sales",
+        "avg_ticket": "geo_avg_ticket",
+        "avg_rating": "geo_avg_rating",
+        "latitude": "geo_latitude",
+        "longitude": "geo_longitude",
+        "avg_freight": "geo_avg_freight",
+        "avg_distance_km": "geo_avg_distance_km",
+    }
+    rounded = g.where(F.col("geo_rows") > 0).select(
+        "state",
+        "region",
+        *[round_half_even(F.col(src), 4).alias(out) for out, src in four.items()],
+        F.col("geo_sales_count").alias("sales_count"),
+        ts_literal(run_ts).alias("updated_at"),
     )
-    four = ["total_sales", "avg_ticket", "avg_rating", "latitude", "longitude", "avg_freight", "avg_distance_km"]
-    g = storage.materialize(
-        g.withColumns({c: round_half_even(F.col(c), 4) for c in four}).withColumn("updated_at", ts_literal(run_ts))
+    ranked = equal_width_tiers(
+        average_rank(storage.materialize(rounded), "total_sales", "sales_rank"), "total_sales", "performance_tier"
     )
-    g = equal_width_tiers(average_rank(g, "total_sales", "sales_rank"), "total_sales", "performance_tier")
-    return g.select(
+    return ranked.select(
         "state",
         "region",
         "total_sales",
@@ -146,6 +160,82 @@ def mart_geo(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> D
     )
 
 
+def finish_top_states(g: DataFrame, run_ts: str | dt.datetime, k: int = 10) -> DataFrame:
+    rounded = storage.materialize(
+        g.select(
+            "state",
+            round_half_even(F.col("total_sales")).alias("total_sales"),
+            F.col("sales_count").alias("order_count"),
+            round_half_even(F.col("avg_price")).alias("avg_ticket"),
+            round_half_even(F.col("avg_rating")).alias("avg_rating"),
+            round_half_even(F.col("avg_freight")).alias("avg_freight"),
+        )
+    )
+    shared = share_of_total(rounded, "total_sales", "sales_share")
+    return top_k(shared, "total_sales", "state", k).select(
+        "state",
+        "total_sales",
+        "order_count",
+        "avg_ticket",
+        "avg_rating",
+        "avg_freight",
+        "sales_share",
+        ts_literal(run_ts).alias("updated_at"),
+    )
+
+
+def finish_categories(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+    rounded = storage.materialize(
+        g.select(
+            "category",
+            round_half_even(F.col("total_sales")).alias("total_sales"),
+            F.col("sales_count").alias("order_count"),
+            round_half_even(F.col("avg_price")).alias("avg_ticket"),
+            round_half_even(F.col("avg_rating")).alias("avg_rating"),
+        )
+    )
+    shared = share_of_total(rounded, "total_sales", "sales_share")
+    return sort_desc(shared, "total_sales", "category").select(
+        "category",
+        "total_sales",
+        "order_count",
+        "avg_ticket",
+        "avg_rating",
+        "sales_share",
+        ts_literal(run_ts).alias("updated_at"),
+    )
+
+
+# One table from silver: aggregate, then finish.
+
+
+def mart_category(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Revenue, mean price, priced-sale count and mean rating per category (2 places)."""
+    return finish_category(group_sales(silver, "category"), run_ts)
+
+
+def mart_state(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Revenue, priced-sale count, mean rating and mean freight per state as stored (2 places)."""
+    return finish_state(group_sales(silver, "state"), run_ts)
+
+
+def mart_monthly(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Revenue, priced-sale count and mean rating per ``yyyy-MM``; NULL dates form ``NaT``."""
+    return finish_monthly(monthly_groups(silver), run_ts)
+
+
+def mart_top_products(
+    silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS, k: int = 20
+) -> DataFrame:
+    """The k products with the most rounded revenue (not units); ties by product ascending."""
+    return finish_top_products(group_sales(silver, "product"), run_ts, k)
+
+
+def mart_geo(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """In-box sales per (state, region): eight measures to 4 places, average rank and tier."""
+    return finish_geo(geo_groups(silver), run_ts)
+
+
 def kpi_dashboard(
     silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS, days: int = 30
 ) -> DataFrame:
@@ -194,50 +284,85 @@ def kpi_top_states(
     silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS, k: int = 10
 ) -> DataFrame:
     """The k states with the most revenue, with shares of all states' rounded revenue."""
-    g = silver.where(F.col("state").isNotNull()).groupBy("state").agg(
-        total("price").alias("total_sales"),
-        F.count("price").alias("order_count"),
-        F.avg("price").alias("avg_ticket"),
-        F.avg("rating").alias("avg_rating"),
-        F.avg("freight").alias("avg_freight"),
-    )
-    g = storage.materialize(
-        g.withColumns({c: round_half_even(F.col(c)) for c in ["total_sales", "avg_ticket", "avg_rating", "avg_freight"]})
-    )
-    g = share_of_total(g, "total_sales", "sales_share")
-    return top_k(g, "total_sales", "state", k).select(
-        "state",
-        "total_sales",
-        "order_count",
-        "avg_ticket",
-        "avg_rating",
-        "avg_freight",
-        "sales_share",
-        ts_literal(run_ts).alias("updated_at"),
-    )
+    return finish_top_states(group_sales(silver, "state"), run_ts, k)
 
 
 def kpi_categories(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Every category with revenue, count, means and revenue share, by revenue descending."""
-    g = silver.where(F.col("category").isNotNull()).groupBy("category").agg(
-        total("price").alias("total_sales"),
-        F.count("price").alias("order_count"),
-        F.avg("price").alias("avg_ticket"),
-        F.avg("rating").alias("avg_rating"),
-    )
-    g = storage.materialize(
-        g.withColumns({c: round_half_even(F.col(c)) for c in ["total_sales", "avg_ticket", "avg_rating"]})
-    )
-    g = share_of_total(g, "total_sales", "sales_share")
-    return sort_desc(g, "total_sales", "category").select(
+    return finish_categories(group_sales(silver, "category"), run_ts)
+
+
+# The refresh: one grouping-sets pass for every grouped table.
+
+_SET_COLUMNS = ["category", "state", "region", "year_month", "product"]
+_SETS = {
+    "category": ["category"],
+    "state": ["state"],
+    "month": ["year_month"],
+    "product": ["product"],
+    "geo": ["state", "region"],
+}
+
+
+def _set_id(members: list[str]) -> int:
+    # Spark's grouping_id: one bit per grouping column, set when the column is not grouped.
+    n = len(_SET_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_SET_COLUMNS) if c not in members)
+
+
+def gold_aggregates(silver: DataFrame) -> DataFrame:
+    """Raw measures of every grouped gold table from one pass over silver.
+
+    Grouping sets over category, state, month, product and (state, region)
+    expand each row once per set before the map-side partial aggregation,
+    so silver is read once; the geographic measures only count in-box rows.
+    The result has one row per group and is checkpointed, because every
+    table reads its own slice of it.
+    """
+    rows = silver.select(
         "category",
-        "total_sales",
-        "order_count",
-        "avg_ticket",
-        "avg_rating",
-        "sales_share",
-        ts_literal(run_ts).alias("updated_at"),
+        "state",
+        "region",
+        month_key(F.col("purchase_date")).alias("year_month"),
+        "product",
+        "price",
+        "rating",
+        "freight",
+        "lat",
+        "lon",
+        "distance_km",
+        in_box(F.col("lat"), F.col("lon")).alias("_in_box"),
+    )
+    agg = rows.groupingSets(list(_SETS.values()), *_SET_COLUMNS).agg(
+        F.grouping_id().alias("_set"), *sales_measures(), *geo_measures(F.col("_in_box"))
     )
+    return storage.materialize(agg)
+
+
+def _slice(shared: DataFrame, name: str) -> DataFrame:
+    members = _SETS[name]
+    keyed = shared.where(F.col("_set") == _set_id(members))
+    for c in members:
+        if c != "year_month":
+            keyed = keyed.where(F.col(c).isNotNull())
+    return keyed
+
+
+def build_gold(silver: DataFrame, names: list[str], run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
+    """The named gold tables, with all grouped ones finished from one shared aggregation."""
+    grouped = [n for n in names if n != "kpi_dashboard"]
+    shared = gold_aggregates(silver) if grouped else None
+    finishers = {
+        "mart_category": lambda: finish_category(_slice(shared, "category"), run_ts),
+        "mart_state": lambda: finish_state(_slice(shared, "state"), run_ts),
+        "mart_monthly": lambda: finish_monthly(_slice(shared, "month"), run_ts),
+        "mart_top_products": lambda: finish_top_products(_slice(shared, "product"), run_ts),
+        "mart_geo": lambda: finish_geo(_slice(shared, "geo"), run_ts),
+        "kpi_dashboard": lambda: kpi_dashboard(silver, run_ts),
+        "kpi_top_states": lambda: finish_top_states(_slice(shared, "state"), run_ts),
+        "kpi_categories": lambda: finish_categories(_slice(shared, "category"), run_ts),
+    }
+    return {n: finishers[n]() for n in names}
 
 
 # Gold table name -> builder, in the order the refresh writes them.
@@ -272,8 +397,8 @@ def publish_gold(
     if silver.isEmpty():
         return {}
     written: dict[str, str] = {}
-    for name in names:
-        written[lake.gold(name)] = storage.write_version(GOLD_TABLES[name](silver, run_ts), lake.gold(name))
+    for name, table in build_gold(silver, names, run_ts).items():
+        written[lake.gold(name)] = storage.write_version(table, lake.gold(name))
     storage.commit_versions(spark, written)
     return {name: f"{lake.gold(name)}/_v/{written[lake.gold(name)]}" for name in names}
 

@@ -34,3 +34,23 @@ CASES = [
 def test_query_matches_sql(spark, data_dir, folder, job, sql, ordered):
     tables = os.path.join(data_dir, folder)
     assert_same_rows(job(spark, tables), tables, read_sql(sql), ordered)
+
+
+ORDERED = {"mart_top_products", "kpi_top_states", "kpi_categories"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_tables_match_sql(spark, data_dir, folder):
+    from saleslake import storage
+    from saleslake.plans import gold
+
+    tables = os.path.join(data_dir, folder)
+    silver = jobs.read_input(spark, tables, "silver_sales")
+    lake = storage.Lake.fresh(spark, "refresh-sql")
+    folders = gold.publish_gold(spark, silver, lake, list(gold.GOLD_TABLES))
+    for name, path in folders.items():
+        df = spark.read.parquet(path)
+        if name in ORDERED:
+            key = {"mart_top_products": "product", "kpi_top_states": "state", "kpi_categories": "category"}[name]
+            df = df.orderBy(df["total_sales"].desc(), df[key].asc())
+        assert_same_rows(df, tables, read_sql(name), name in ORDERED)
