@@ -304,44 +304,43 @@ _SETS = {
 }
 
 
-def _set_id(members: list[str]) -> int:
+def _set_id(members: list[str], columns: list[str]) -> int:
     # Spark's grouping_id: one bit per grouping column, set when the column is not grouped.
-    n = len(_SET_COLUMNS)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(_SET_COLUMNS) if c not in members)
+    n = len(columns)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in members)
 
 
-def gold_aggregates(silver: DataFrame) -> DataFrame:
-    """Raw measures of every grouped gold table from one pass over silver.
+def gold_aggregates(silver: DataFrame, sets: list[str] | None = None) -> DataFrame:
+    """Raw measures of the grouped gold tables from one pass over silver.
 
-    Grouping sets over category, state, month, product and (state, region)
-    expand each row once per set before the map-side partial aggregation,
-    so silver is read once; the geographic measures only count in-box rows.
-    The result has one row per group and is checkpointed, because every
+    Grouping sets (by default category, state, month, product and
+    (state, region)) expand each row once per set before the map-side partial
+    aggregation, so silver is read once; the geographic measures only count
+    in-box rows and are computed only when the (state, region) set is asked
+    for.  The result has one row per group and is checkpointed, because every
     table reads its own slice of it.
     """
+    wanted = sets or list(_SETS)
+    geo = "geo" in wanted
+    columns = _SET_COLUMNS if geo else [c for c in _SET_COLUMNS if c != "region"]
     rows = silver.select(
-        "category",
-        "state",
-        "region",
+        *[c for c in columns if c != "year_month"],
         month_key(F.col("purchase_date")).alias("year_month"),
-        "product",
         "price",
         "rating",
         "freight",
-        "lat",
-        "lon",
-        "distance_km",
-        in_box(F.col("lat"), F.col("lon")).alias("_in_box"),
-    )
-    agg = rows.groupingSets(list(_SETS.values()), *_SET_COLUMNS).agg(
-        F.grouping_id().alias("_set"), *sales_measures(), *geo_measures(F.col("_in_box"))
+        *(["lat", "lon", "distance_km", in_box(F.col("lat"), F.col("lon")).alias("_in_box")] if geo else []),
     )
+    measures = sales_measures() + (geo_measures(F.col("_in_box")) if geo else [])
+    agg = rows.groupingSets([_SETS[n] for n in wanted], *columns).agg(F.grouping_id().alias("_set"), *measures)
+    if not geo:
+        agg = agg.withColumn("region", F.lit(None).cast("string"))
     return storage.materialize(agg)
 
 
-def _slice(shared: DataFrame, name: str) -> DataFrame:
+def _slice(shared: DataFrame, name: str, columns: list[str]) -> DataFrame:
     members = _SETS[name]
-    keyed = shared.where(F.col("_set") == _set_id(members))
+    keyed = shared.where(F.col("_set") == _set_id(members, columns))
     for c in members:
         if c != "year_month":
             keyed = keyed.where(F.col(c).isNotNull())
@@ -350,17 +349,31 @@ def _slice(shared: DataFrame, name: str) -> DataFrame:
 
 def build_gold(silver: DataFrame, names: list[str], run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
     """The named gold tables, with all grouped ones finished from one shared aggregation."""
-    grouped = [n for n in names if n != "kpi_dashboard"]
-    shared = gold_aggregates(silver) if grouped else None
+    needs = {
+        "mart_category": "category",
+        "mart_state": "state",
+        "mart_monthly": "month",
+        "mart_top_products": "product",
+        "mart_geo": "geo",
+        "kpi_top_states": "state",
+        "kpi_categories": "category",
+    }
+    sets = [s for s in _SETS if any(needs.get(n) == s for n in names)]
+    shared = gold_aggregates(silver, sets) if sets else None
+    columns = _SET_COLUMNS if "geo" in sets else [c for c in _SET_COLUMNS if c != "region"]
+
+    def part(name: str) -> DataFrame:
+        return _slice(shared, name, columns)
+
     finishers = {
-        "mart_category": lambda: finish_category(_slice(shared, "category"), run_ts),
-        "mart_state": lambda: finish_state(_slice(shared, "state"), run_ts),
-        "mart_monthly": lambda: finish_monthly(_slice(shared, "month"), run_ts),
-        "mart_top_products": lambda: finish_top_products(_slice(shared, "product"), run_ts),
-        "mart_geo": lambda: finish_geo(_slice(shared, "geo"), run_ts),
+        "mart_category": lambda: finish_category(part("category"), run_ts),
+        "mart_state": lambda: finish_state(part("state"), run_ts),
+        "mart_monthly": lambda: finish_monthly(part("month"), run_ts),
+        "mart_top_products": lambda: finish_top_products(part("product"), run_ts),
+        "mart_geo": lambda: finish_geo(part("geo"), run_ts),
         "kpi_dashboard": lambda: kpi_dashboard(silver, run_ts),
-        "kpi_top_states": lambda: finish_top_states(_slice(shared, "state"), run_ts),
-        "kpi_categories": lambda: finish_categories(_slice(shared, "category"), run_ts),
+        "kpi_top_states": lambda: finish_top_states(part("state"), run_ts),
+        "kpi_categories": lambda: finish_categories(part("category"), run_ts),
     }
     return {n: finishers[n]() for n in names}
 
