@@ -9,7 +9,15 @@ standard JSON value with optional white space around it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
+
+# Standard JSON allows repeated object keys; like most parsers, keep the last value.
+DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+def allow_duplicate_keys(spark: SparkSession) -> None:
+    """Let the strict parse accept objects with a repeated key, the last value winning."""
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
 def parse_strict(c: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from saleslake.functions.dates import date_ok
-from saleslake.functions.json import field_text, is_object, parse_strict
+from saleslake.functions.json import allow_duplicate_keys, field_text, is_object, parse_strict
 from saleslake.schema import SALE_FIELDS
 
 
@@ -18,6 +18,7 @@ def bronze_load_audit(bronze: DataFrame) -> DataFrame:
     aggregation; the distinct count is planned as a partial aggregation on
     (day, text) before the shuffle.
     """
+    allow_duplicate_keys(bronze.sparkSession)
     doc = parse_strict(F.col("data"))
     rows = bronze.select(
         "partition_date",

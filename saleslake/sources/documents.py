@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
-from saleslake.functions.json import field_text, parse_strict
+from saleslake.functions.json import allow_duplicate_keys, field_text, parse_strict
 from saleslake.schema import SALE_FIELDS
 
 
@@ -19,6 +19,7 @@ def flatten_documents(bronze: DataFrame, keep: tuple[str, ...] = ("id", "partiti
     or missing, and every field of a document that is not a JSON object, is
     NULL.  Other keys are ignored.  ``keep`` lists bronze columns carried along.
     """
+    allow_duplicate_keys(bronze.sparkSession)
     doc = parse_strict(F.col("data"))
     fields = [field_text(doc, key).alias(name) for name, key in SALE_FIELDS.items()]
     return bronze.select(*keep, *fields)

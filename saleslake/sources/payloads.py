@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from saleslake.functions.json import as_array, parse_strict
+from saleslake.functions.json import allow_duplicate_keys, as_array, parse_strict
 
 
 def _elements(body):
@@ -24,6 +24,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     allowed, nothing else).  Elements are not checked.  ``elements`` is the
     number of top-level elements of a valid body, else NULL.
     """
+    allow_duplicate_keys(payloads.sparkSession)
     n = F.size(_elements(F.col("body")))
     valid = (F.col("status") == 200) & F.coalesce(n > 0, F.lit(False))
     return payloads.select(
@@ -36,6 +37,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
 
 def with_validity(payloads: DataFrame) -> DataFrame:
     """The responses with a ``valid`` flag and the parsed ``items`` of valid bodies."""
+    allow_duplicate_keys(payloads.sparkSession)
     items = _elements(F.col("body"))
     valid = (F.col("status") == 200) & F.coalesce(F.size(items) > 0, F.lit(False))
     return payloads.withColumn("items", F.when(valid, items)).withColumn("valid", valid)

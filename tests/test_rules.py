@@ -126,3 +126,13 @@ def test_average_rank_laws(spark, values):
 def test_share_of_zero_total_is_null(spark):
     df = spark.createDataFrame([("a", 0.0), ("b", 0.0)], "k string, v double")
     assert {r["share"] for r in share_of_total(df, "v").collect()} == {None}
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    from saleslake.sources.documents import flatten_documents
+
+    # Invented documents: one repeats a key, one is not JSON at all.
+    docs = [(1, '{"Produto": "a", "Produto": "b"}', dt.date(2024, 7, 1)), (2, "{bad", dt.date(2024, 7, 1))]
+    df = spark.createDataFrame(docs, "id long, data string, partition_date date")
+    got = {r["id"]: r["product"] for r in flatten_documents(df).collect()}
+    assert got == {1: "b", 2: None}
