@@ -33,7 +33,7 @@ from saleslake.plans.silver import (
 from saleslake.schema import SALE_KEY
 from saleslake.sources import jdbc
 from saleslake.sources.documents import discover_extra_fields as discover, flatten_documents
-from saleslake.sources.payloads import explode_payloads as explode, validate_payloads as validate
+from saleslake.sources.payloads import explode_payloads as explode, rejection_reasons, validate_payloads as validate
 from saleslake.streaming.landing import stream_land_payloads as stream_land
 from saleslake.streaming.silver import stream_silver_history as stream_silver
 
@@ -62,6 +62,11 @@ def validate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate(read_input(spark, tables_dir, "api_payloads"))
 
 
+def payload_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected API response with the reason it was rejected."""
+    return rejection_reasons(read_input(spark, tables_dir, "api_payloads"))
+
+
 def explode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per array element of every valid response."""
     return explode(read_input(spark, tables_dir, "api_payloads"))
@@ -232,6 +237,7 @@ seller_revenue_share = _silver_view(analytics.seller_revenue_share)
 seller_performance_tiers = _silver_view(analytics.seller_performance_tiers)
 monthly_sales_by_region = _silver_view(analytics.monthly_sales_by_region)
 approx_distinct_kpis = _silver_view(analytics.approx_distinct_kpis)
+silver_quality_report = _silver_view(analytics.silver_quality_report)
 
 
 # Streams ----------------------------------------------------------------------

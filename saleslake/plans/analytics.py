@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, functions as F
 from saleslake import storage
 from saleslake.functions.dates import month_key
 from saleslake.functions.numeric import round_half_even
+from saleslake.functions.geo import in_box
 from saleslake.operators.geo import in_box_rows
+from saleslake.schema import OTHER_REGION
 from saleslake.operators.measures import average_rank, equal_width_tiers, share_of_total, total
 from saleslake.operators.periods import cutoff_date, period_label, period_sums, with_growth
 
@@ -120,3 +122,24 @@ def approx_distinct_kpis(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
             for c in ["state", "product", "category", "seller"]
         ]
     )
+
+
+def silver_quality_report(silver: DataFrame) -> DataFrame:
+    """One row of data-quality counts over silver, for monitoring each build.
+
+    ``rows``; rows missing a price, category, state or purchase date;
+    ``unknown_state`` (a state that is set but none of the 27 codes);
+    ``repaired`` (coordinates replaced by a state centre); ``unusable_point``
+    (a point still missing or outside the box after repair).  One pass.
+    """
+    point_ok = in_box(F.col("lat"), F.col("lon"))
+    return silver.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("price").isNull()).alias("null_price"),
+        F.count_if(F.col("category").isNull()).alias("null_category"),
+        F.count_if(F.col("state").isNull()).alias("null_state"),
+        F.count_if(F.col("purchase_date").isNull()).alias("null_date"),
+        F.count_if(F.col("state").isNotNull() & (F.col("region") == OTHER_REGION)).alias("unknown_state"),
+        F.count_if(F.col("coords_approximate")).alias("repaired"),
+        F.count_if(~point_ok).alias("unusable_point"),
+    )

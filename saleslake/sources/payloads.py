@@ -82,3 +82,27 @@ def rejected_payloads(payloads: DataFrame, checked: DataFrame | None = None) ->
     """The responses that fail validation: ``payload_id, url, status, fetched_at``."""
     checked = checked if checked is not None else with_validity(payloads)
     return checked.where(~F.col("valid")).select("payload_id", "url", "status", "fetched_at")
+
+
+def rejection_reasons(payloads: DataFrame) -> DataFrame:
+    """Every rejected response with the first reason it failed validation.
+
+    Reasons, in the order they are checked: ``http_status`` (the call did not
+    return 200), ``no_body`` (NULL or empty text), ``not_json`` (not exactly
+    one standard JSON value), ``not_array`` (valid JSON but no array) and
+    ``empty_array``.  Valid responses give no row.
+    """
+    allow_duplicate_keys(payloads.sparkSession)
+    body = F.col("body")
+    value = parse_strict(body)
+    items = as_array(value)
+    reason = (
+        F.when(F.col("status") != 200, F.lit("http_status"))
+        .when(body.isNull() | (body == ""), F.lit("no_body"))
+        .when(value.isNull(), F.lit("not_json"))
+        .when(items.isNull(), F.lit("not_array"))
+        .when(F.size(items) == 0, F.lit("empty_array"))
+    )
+    return payloads.select("payload_id", "url", "fetched_at", "status", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )

@@ -26,6 +26,8 @@ CASES = [
     (jobs.seller_performance_tiers, "seller_performance_tiers", False),
     (jobs.monthly_sales_by_region, "monthly_sales_by_region", False),
     (jobs.validate_payloads, "validate_payloads", False),
+    (jobs.payload_rejections, "payload_rejections", False),
+    (jobs.silver_quality_report, "silver_quality_report", False),
 ]
 
 
