@@ -10,7 +10,6 @@ dates are handled, and how the result replaces what is stored.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -224,7 +223,3 @@ def upsert_silver_by_day(
 
     return storage.read_snapshot(spark, target, stored_schema).select(*SILVER_GEO_COLUMNS)
 
-
-def silver_keys(df: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
-    """The sale keys of a silver table."""
-    return df.select(*keys)

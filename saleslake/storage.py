@@ -16,7 +16,6 @@ from operations that are atomic on Hadoop-compatible file systems:
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -219,6 +218,3 @@ def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python code."""
     return path[len("file:") :] if path.startswith("file:") else path
 
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 import os
-import uuid
 
 import pandas as pd
 import pytest
