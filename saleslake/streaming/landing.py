@@ -7,10 +7,12 @@ order) replaces the rows of the earlier one.  Bronze ids are
 ``payload_id * 2^31 + position``: unique across the stream, and they tell
 which response a row came from, so a replacement drops exactly those rows.
 
-Progress lives in the stream's checkpoint.  Every write of a batch is
-idempotent (an index of the landed response per url and day, and partition
-overwrites computed from it), so a batch replayed after a crash gives the
-same bronze, and no response lands twice or goes missing.
+Progress lives in the stream's checkpoint.  A batch that replaces nothing
+appends its rows, so the usual batch costs only its own size.  A batch that
+replaces an earlier response, or one being replayed after a crash (its rows
+are already in bronze), rewrites the affected day partitions from an index of
+the landed response per url and day, which is idempotent: no response lands
+twice or goes missing.
 """
 
 from __future__ import annotations
@@ -52,9 +54,9 @@ def _land_batch(batch: DataFrame, epoch: int, lake: storage.Lake, bronze_path: s
     if winners.isEmpty():
         return
     index_path = lake.state("stream_landing_index")
+    old_index = storage.read_snapshot(spark, index_path, INDEX_SCHEMA)
     index = (
-        storage.read_snapshot(spark, index_path, INDEX_SCHEMA)
-        .unionByName(winners)
+        old_index.unionByName(winners)
         .groupBy("url", "partition_date")
         .agg(F.max("payload_id").alias("payload_id"))
         .checkpoint()
@@ -72,14 +74,22 @@ def _land_batch(batch: DataFrame, epoch: int, lake: storage.Lake, bronze_path: s
     days = [r[0] for r in winners.select("partition_date").distinct().collect()]
     stored = storage.read_partitioned(spark, bronze_path, BRONZE_SCHEMA).where(F.col("partition_date").isin(days))
     source = F.shiftright(F.col("id"), POSITION_BITS)
-    kept = (
-        stored.withColumn("_src", source)
-        .join(index.select(F.col("payload_id").alias("_src")), "_src", "left_semi")
-        .join(batch_ids.select(F.col("payload_id").alias("_src")), "_src", "left_anti")
-        .drop("_src")
-    )
-    day_rows = kept.unionByName(new_rows).checkpoint()
-    storage.replace_partitions(day_rows, bronze_path, "partition_date")
+
+    # Responses landed earlier that a newer one in this batch replaces.
+    earlier = old_index.select("url", "partition_date", F.col("payload_id").alias("landed_id"))
+    superseded = earlier.join(index, ["url", "partition_date"]).where(F.col("landed_id") != F.col("payload_id"))
+    # Rows of this batch already in bronze mean the batch is being replayed.
+    replayed = stored.select(source.alias("payload_id")).join(batch_ids, "payload_id", "left_semi")
+    if superseded.isEmpty() and replayed.isEmpty():
+        new_rows.write.mode("append").partitionBy("partition_date").parquet(bronze_path)
+    else:
+        kept = (
+            stored.withColumn("_src", source)
+            .join(index.select(F.col("payload_id").alias("_src")), "_src", "left_semi")
+            .join(batch_ids.select(F.col("payload_id").alias("_src")), "_src", "left_anti")
+            .drop("_src")
+        )
+        storage.replace_partitions(kept.unionByName(new_rows).checkpoint(), bronze_path, "partition_date")
     storage.publish(index, index_path)
 
 

@@ -140,3 +140,36 @@ def test_publish_gold_round_trip(spark, data_dir):
     back = jdbc.read_table(spark, url, "mart_category")
     want = GOLD_TABLES["mart_category"](silver)
     assert sorted(map(repr, jdbc.round_trip_columns(back, want).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_stream_landing_replaces_a_retried_url_across_batches(spark, tables):
+    payloads = pd.read_parquet(os.path.join(tables, "api_payloads.parquet"))
+    good = [r for r in payloads.to_dict("records") if brute_items(r) is not None]
+    first, later = good[0], dict(good[1])
+    # A made-up retry: a later response for the first one's url and day, with another body.
+    later.update(url=first["url"], fetched_at=first["fetched_at"], payload_id=max(p["payload_id"] for p in good) + 1)
+    src = tempfile.mkdtemp(prefix="payload-retry-")
+
+    def frame(row):
+        return pd.DataFrame([row]).astype(payloads.dtypes.to_dict())
+
+    frame(first).to_parquet(os.path.join(src, "a.parquet"), index=False)
+    lake = fresh_lake(spark, tables, seed=False)
+    assert {r["id"] >> 31 for r in stream_land_payloads(spark, src, lake).collect()} == {first["payload_id"]}
+    frame(later).to_parquet(os.path.join(src, "b.parquet"), index=False)
+    rows = stream_land_payloads(spark, src, lake).collect()
+    assert {r["id"] >> 31 for r in rows} == {later["payload_id"]}
+    assert len(rows) == len(brute_items(later))
+
+
+def test_stream_landing_batch_replay_is_idempotent(spark, tables):
+    from saleslake.streaming.landing import _land_batch
+
+    lake = fresh_lake(spark, tables, seed=False)
+    target = lake.path("bronze", "replayed")
+    batch = jobs.read_input(spark, tables, "api_payloads")
+    _land_batch(batch, 0, lake, target)
+    once = sorted((r["id"], r["data"]) for r in storage.read_partitioned(spark, target, BRONZE_SCHEMA).collect())
+    _land_batch(batch, 0, lake, target)
+    twice = sorted((r["id"], r["data"]) for r in storage.read_partitioned(spark, target, BRONZE_SCHEMA).collect())
+    assert once == twice and len(once) > 0
