@@ -71,9 +71,7 @@ def land_bronze_partition(
         "partition_date",
     )
 
-    bronze = storage.read_partitioned(spark, lake.bronze, BRONZE_SCHEMA)
-    top = bronze.where(F.col("partition_date") != day).agg(F.max("id")).first()[0]
-    first_id = (top or 0) + 1
+    first_id = next_bronze_id(spark, lake, run_date)
 
     docs = payload_documents(payloads, checked)
     rows = number_documents(docs, first_id).select(
@@ -85,5 +83,38 @@ def land_bronze_partition(
         storage.replace_partitions(rows, lake.bronze, "partition_date")
     finally:
         checked.unpersist()
-    landed = storage.read_partitioned(spark, lake.bronze, BRONZE_SCHEMA)
-    return landed.where(F.col("partition_date") == day)
+    landed = storage.read_partitioned(spark, lake.bronze, BRONZE_SCHEMA).where(F.col("partition_date") == day)
+    record_load_stats(landed, lake)
+    return landed
+
+
+def record_load_stats(day_rows: DataFrame, lake: storage.Lake) -> None:
+    """Record rows, largest id and load time of the landed day(s) in ``bronze_loads``."""
+    stats = day_rows.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"), F.max("ingestion_time").alias("ingestion_time")
+    )
+    storage.replace_partitions(stats, lake.audit("bronze_loads"), "partition_date")
+
+
+def next_bronze_id(spark: SparkSession, lake: storage.Lake, run_date: str | dt.date) -> int:
+    """One more than the largest id of every bronze day other than ``run_date``.
+
+    Each landing records its day's largest id, so this reads one small row
+    per day; only days without such a record (loaded by other means) are
+    scanned, and then only their id column.
+    """
+    day = dt.date.fromisoformat(str(run_date))
+    days = {n.split("=", 1)[1] for n in storage.list_names(spark, lake.bronze) if n.startswith("partition_date=")}
+    days.discard(str(day))
+    stats_path = lake.audit("bronze_loads")
+    known: dict[str, int] = {}
+    if storage.path_exists(spark, stats_path):
+        for r in storage.read_partitioned(spark, stats_path).select("partition_date", "max_id").collect():
+            known[str(r["partition_date"])] = r["max_id"]
+    top = max((known[d] for d in days if d in known and known[d] is not None), default=0)
+    missing = sorted(d for d in days if d not in known)
+    if missing:
+        bronze = storage.read_partitioned(spark, lake.bronze, BRONZE_SCHEMA)
+        scanned = bronze.where(F.col("partition_date").isin([F.lit(d).cast("date") for d in missing])).agg(F.max("id")).first()[0]
+        top = max(top, scanned or 0)
+    return top + 1

@@ -231,3 +231,13 @@ def test_upsert_late_day_loses_to_newer_days(spark, tables, bronze_rows):
     sales = [s for s in map(brute.sale, rows_in) if s["date_ok"]]
     want = brute.dedup_first(sales, lambda s: (-s["partition_date"].toordinal(), s["bronze_id"]))
     _assert_rows(got, _silver_expected(want))
+
+
+def test_ids_of_a_later_landing_start_above_recorded_days(spark, tables):
+    lake = fresh_lake(spark, tables, seed=False)
+    payloads = jobs.read_input(spark, tables, "api_payloads")
+    first = land_bronze_partition(spark, payloads, lake, "2024-07-01", RUN_TS).agg(F.max("id")).first()[0]
+    second = land_bronze_partition(spark, payloads, lake, "2024-07-02", RUN_TS).agg(F.min("id"), F.max("id")).first()
+    assert second[0] > first
+    again = land_bronze_partition(spark, payloads, lake, "2024-07-01", RUN_TS).agg(F.min("id")).first()[0]
+    assert again > second[1]
