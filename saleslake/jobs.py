@@ -191,7 +191,7 @@ def _gold_job(name: str):
         folders = gold.publish_gold(spark, silver, lake_for(spark, tables_dir), [name], run_ts)
         if not folders:
             return gold.GOLD_TABLES[name](silver, run_ts)
-        return spark.read.parquet(folders[name])
+        return gold.read_gold(spark, folders[name], name)
 
     job.__name__ = f"gold_{name}"
     job.__doc__ = f"Replace gold table {name} from silver and return it. " + (gold.GOLD_TABLES[name].__doc__ or "")

@@ -389,6 +389,16 @@ GOLD_TABLES = {
     "kpi_top_states": kpi_top_states,
     "kpi_categories": kpi_categories,
 }
+# Tables whose rows are ranked: revenue descending, then the key ascending.
+RANKED_BY = {"mart_top_products": "product", "kpi_top_states": "state", "kpi_categories": "category"}
+
+
+def read_gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A written gold table read back, in its defined row order where it has one."""
+    df = spark.read.parquet(folder)
+    return sort_desc(df, "total_sales", RANKED_BY[name]) if name in RANKED_BY else df
+
+
 SALES_MARTS = ["mart_category", "mart_state", "mart_monthly", "mart_top_products"]
 GEO_MARTS = ["mart_geo"]
 KPI_TABLES = ["kpi_dashboard", "kpi_top_states", "kpi_categories"]

@@ -51,8 +51,4 @@ def test_refresh_tables_match_sql(spark, data_dir, folder):
     lake = storage.Lake.fresh(spark, "refresh-sql")
     folders = gold.publish_gold(spark, silver, lake, list(gold.GOLD_TABLES))
     for name, path in folders.items():
-        df = spark.read.parquet(path)
-        if name in ORDERED:
-            key = {"mart_top_products": "product", "kpi_top_states": "state", "kpi_categories": "category"}[name]
-            df = df.orderBy(df["total_sales"].desc(), df[key].asc())
-        assert_same_rows(df, tables, read_sql(name), name in ORDERED)
+        assert_same_rows(gold.read_gold(spark, path, name), tables, read_sql(name), name in ORDERED)
