@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from saleslake.functions.numeric import round_half_even
@@ -43,11 +44,13 @@ def average_rank(df: DataFrame, value: str, out: str = "rank", buckets: int | No
         if row is not None and row["q"] is not None:
             edges = sorted({float(q) for q in row["q"]})
     if edges:
-        # Values above more edges come first; equal values share a bucket.
-        bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda q: q > v))
+        # Bucketizer finds each value's range by binary search.  It numbers
+        # ranges upwards; reversing the number puts the largest values first.
+        splits = [float("-inf"), *edges, float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(counts)
+        bucketed = bucketed.withColumn("_bucket", (F.lit(len(splits) - 2) - F.col("_range")).cast("int")).drop("_range")
     else:
-        bucket = F.lit(0)
-    bucketed = counts.withColumn("_bucket", bucket)
+        bucketed = counts.withColumn("_bucket", F.lit(0))
 
     before_in_bucket = F.coalesce(
         F.sum("_ties").over(

@@ -136,3 +136,16 @@ def test_repeated_keys_keep_the_last_value(spark):
     df = spark.createDataFrame(docs, "id long, data string, partition_date date")
     got = {r["id"]: r["product"] for r in flatten_documents(df).collect()}
     assert got == {1: "b", 2: None}
+
+
+def test_average_rank_many_ranges(spark):
+    import random
+
+    rng = random.Random(7)
+    values = [float(rng.randint(0, 120)) for _ in range(600)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k long, v double")
+    ranks = {r["k"]: r["rank"] for r in average_rank(df, "v", "rank", buckets=16).collect()}
+    for i, v in enumerate(values):
+        greater = sum(1 for w in values if w > v)
+        ties = sum(1 for w in values if w == v)
+        assert ranks[i] == greater + (ties + 1) / 2
