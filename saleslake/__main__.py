@@ -8,7 +8,8 @@ Examples::
     python -m saleslake rebuild-silver --lake /data/lake
     python -m saleslake audit-bronze --lake /data/lake
 
-Each job prints its result table.  The session takes its cluster settings from
+Each job prints its result table and then exposes the lake's current tables
+in the catalog (``bronze.sales``, ``silver.sales``, ``gold.<name>``).  The session takes its cluster settings from
 ``spark-submit`` or the environment; ``--master`` is for local runs.
 """
 
@@ -69,6 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = bronze_load_audit(storage.read_partitioned(spark, lake.bronze, BRONZE_SCHEMA)).orderBy("partition_date")
     result.show(100, truncate=False)
+    storage.register_catalog(spark, lake)
 
 
 if __name__ == "__main__":

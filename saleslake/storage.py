@@ -218,3 +218,41 @@ def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python code."""
     return path[len("file:") :] if path.startswith("file:") else path
 
+
+
+def register_catalog(spark: SparkSession, lake: Lake, prefix: str = "") -> list[str]:
+    """Expose the lake's current tables in the catalog as ``bronze.sales``, ``silver.sales`` and ``gold.<name>``.
+
+    Snapshot tables point at their current version; a table that already
+    exists is repointed with ``ALTER TABLE ... SET LOCATION``, one metadata
+    change, so SQL readers switch from the old version to the new one at
+    once.  Bronze is a partitioned table whose new days are picked up with
+    ``RECOVER PARTITIONS``.  ``prefix`` is put before the three database
+    names when several lakes share a catalog.  Returns the table names.
+    """
+    names: list[str] = []
+
+    def point(qualified: str, folder: str) -> None:
+        if spark.catalog.tableExists(qualified):
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
+        names.append(qualified)
+
+    for layer in ("bronze", "silver", "gold"):
+        location = f"{lake.root.rstrip('/')}/_catalog/{prefix}{layer}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION '{location}'")
+    if path_exists(spark, lake.bronze):
+        table = f"{prefix}bronze.sales"
+        if not spark.catalog.tableExists(table):
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{lake.bronze}'")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        names.append(table)
+    silver = current_version(spark, lake.silver)
+    if silver:
+        point(f"{prefix}silver.sales", f"{lake.silver}/_v/{silver}")
+    for name in list_names(spark, f"{lake.root.rstrip('/')}/gold"):
+        version = current_version(spark, lake.gold(name))
+        if version:
+            point(f"{prefix}gold.{name}", f"{lake.gold(name)}/_v/{version}")
+    return names

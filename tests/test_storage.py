@@ -46,3 +46,22 @@ def test_failed_publish_keeps_database_table(spark):
     assert sorted(r[0] for r in jdbc.read_table(spark, url, "t").collect()) == [0, 1, 2]
     jdbc.publish_table(spark.range(7, 9).toDF("n"), url, "t")
     assert sorted(r[0] for r in jdbc.read_table(spark, url, "t", "n", 2).collect()) == [7, 8]
+
+
+def test_catalog_points_at_current_versions(spark):
+    lake = storage.Lake.fresh(spark, "catalog")
+    storage.create_layers(spark, lake)
+    day = dt.date(2024, 6, 1)
+    storage.replace_partitions(
+        spark.createDataFrame([(1, "{}", dt.datetime(2024, 6, 1), day)], "id long, data string, ingestion_time timestamp_ntz, partition_date date"),
+        lake.bronze,
+        "partition_date",
+    )
+    storage.publish(spark.range(3).toDF("n"), lake.gold("t"))
+    names = storage.register_catalog(spark, lake, prefix="cat_")
+    assert set(names) == {"cat_bronze.sales", "cat_gold.t"}
+    assert spark.sql("SELECT count(*) FROM cat_gold.t").first()[0] == 3
+    assert spark.sql("SELECT count(*) FROM cat_bronze.sales").first()[0] == 1
+    storage.publish(spark.range(7).toDF("n"), lake.gold("t"))
+    storage.register_catalog(spark, lake, prefix="cat_")
+    assert spark.sql("SELECT count(*) FROM cat_gold.t").first()[0] == 7
