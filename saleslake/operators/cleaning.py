@@ -65,3 +65,33 @@ def assert_dates_ok(df: DataFrame, what: str = "purchase_date") -> None:
     if bad:
         sample = ", ".join(f"id {r['id']}: {r['date_text']!r}" for r in bad)
         raise ValueError(f"malformed {what} values, for example {sample}")
+
+
+def merge_newest(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str] = SALE_KEY,
+    day: str = "load_day",
+    row_id: str = "bronze_id",
+) -> DataFrame:
+    """Merge rows into a table holding one row per key: per key, the newest ``day`` wins, then the lowest ``row_id``.
+
+    ``incoming`` must already hold one row per key.  Only the keys present in
+    ``incoming`` are decided: their stored and incoming (day, id) pairs are
+    matched with a null-safe join, the losing side's ids are dropped with
+    anti joins, and everything else in ``stored`` passes through untouched.
+    When the incoming rows are few, adaptive execution broadcasts them and the
+    stored table is only scanned, never shuffled.
+    """
+    mine = stored.select(*keys, F.col(day).alias("_st_day"), F.col(row_id).alias("_st_id"))
+    theirs = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in keys], F.col(day).alias("_in_day"), F.col(row_id).alias("_in_id"))
+    matched = mine.join(theirs, [mine[k].eqNullSafe(theirs[f"_in_{k}"]) for k in keys], "inner")
+    incoming_wins = (F.col("_in_day") > F.col("_st_day")) | (
+        (F.col("_in_day") == F.col("_st_day")) & (F.col("_in_id") <= F.col("_st_id"))
+    )
+    decided = matched.select(incoming_wins.alias("_wins"), "_st_id", "_in_id")
+    stored_out = decided.where("_wins").select(F.col("_st_id").alias(row_id))
+    incoming_out = decided.where(~F.col("_wins")).select(F.col("_in_id").alias(row_id))
+    kept = stored.join(stored_out, row_id, "left_anti")
+    added = incoming.join(incoming_out, row_id, "left_anti")
+    return kept.unionByName(added)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from saleslake import storage
-from saleslake.operators.cleaning import assert_dates_ok, dedup_keep_first, type_sales
+from saleslake.operators.cleaning import assert_dates_ok, dedup_keep_first, merge_newest, type_sales
 from saleslake.operators.geo import enrich_geography
 from saleslake.operators.partitioning import spread
 from saleslake.plans.gold import DEFAULT_RUN_TS, ts_literal
@@ -213,10 +213,8 @@ def upsert_silver_by_day(
             typed.where("date_ok").withColumns({"bronze_id": F.col("id"), "processed_at": stamp})
         ).select(*SILVER_GEO_COLUMNS, F.col("partition_date").alias("load_day"))
         stored = storage.read_snapshot(spark, target, stored_schema)
-        merged = dedup_keep_first(
-            stored.unionByName(incoming), SALE_KEY, (F.col("load_day").desc(), "bronze_id")
-        )
-        storage.publish(merged, target)
+        newest = dedup_keep_first(incoming, SALE_KEY, (F.col("load_day").desc(), "bronze_id"))
+        storage.publish(merge_newest(stored, newest), target)
         for d in chunk:
             storage.touch(spark, f"{merged_log}/{d}")
         typed.unpersist()

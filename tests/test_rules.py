@@ -149,3 +149,30 @@ def test_average_rank_many_ranges(spark):
         greater = sum(1 for w in values if w > v)
         ties = sum(1 for w in values if w == v)
         assert ranks[i] == greater + (ties + 1) / 2
+
+
+def test_merge_newest(spark):
+    from saleslake.operators.cleaning import merge_newest
+
+    schema = "product string, purchase_date date, seller string, load_day date, bronze_id long, v string"
+    d = dt.date
+    stored = spark.createDataFrame(
+        [
+            ("a", d(2024, 1, 1), None, d(2024, 6, 10), 10, "old a"),
+            (None, None, "s", d(2024, 6, 12), 20, "newer than incoming"),
+            ("c", d(2024, 1, 3), "s", d(2024, 6, 11), 30, "same row again"),
+            ("d", d(2024, 1, 4), "s", d(2024, 6, 1), 40, "untouched"),
+        ],
+        schema,
+    )
+    incoming = spark.createDataFrame(
+        [
+            ("a", d(2024, 1, 1), None, d(2024, 6, 11), 11, "new a"),
+            (None, None, "s", d(2024, 6, 11), 21, "late day loses"),
+            ("c", d(2024, 1, 3), "s", d(2024, 6, 11), 30, "same row again"),
+            ("e", d(2024, 1, 5), "s", d(2024, 6, 11), 50, "new key"),
+        ],
+        schema,
+    )
+    got = sorted(r["v"] for r in merge_newest(stored, incoming).collect())
+    assert got == ["new a", "new key", "newer than incoming", "same row again", "untouched"]
