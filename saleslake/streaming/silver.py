@@ -4,8 +4,10 @@ Each micro-batch is typed and enriched like the daily build; rows with a
 malformed date go to quarantine.  A row reaches silver only when no
 earlier-streamed row had its sale key: within the batch the earliest
 (partition_date, id) wins, and keys already emitted by earlier batches are
-removed with a null-safe anti join against the emitted rows themselves.  The
-emitted rows are the dedup state, so there is nothing else to keep in sync.
+removed: the batch's keys probe the emitted rows (a semi join with the
+batch as the small side), and the hits are dropped with a null-safe anti
+join.  The emitted rows are the dedup state, so there is nothing else to
+keep in sync.
 
 Every batch writes its own ``epoch=<n>`` folder with overwrite and only
 consults epochs before it, so a replayed batch rewrites the same rows:
@@ -38,11 +40,18 @@ def _silver_batch(batch: DataFrame, epoch: int, lake: storage.Lake, out: str) ->
     typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text").write.mode("overwrite").parquet(
         f"{lake.quarantine('stream_silver_dates')}/epoch={epoch}"
     )
-    first = dedup_keep_first(typed.where("date_ok"), SALE_KEY, ("partition_date", "id"))
+    first = dedup_keep_first(typed.where("date_ok"), SALE_KEY, ("partition_date", "id")).persist()
+    batch_first = first
     seen = _emitted_before(spark, out, epoch)
     if seen is not None:
-        first = first.join(seen, [first[k].eqNullSafe(seen[k]) for k in SALE_KEY], "left_anti")
+        # Find which of this batch's keys were emitted before by probing the
+        # history with the batch's keys (the small side, broadcast when it
+        # fits), so the history is scanned but never shuffled.
+        probe = first.select(*[F.col(k).alias(f"_b_{k}") for k in SALE_KEY])
+        hits = seen.join(probe, [seen[k].eqNullSafe(probe[f"_b_{k}"]) for k in SALE_KEY], "left_semi")
+        first = first.join(hits, [first[k].eqNullSafe(hits[k]) for k in SALE_KEY], "left_anti")
     to_silver(first, stamp).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+    batch_first.unpersist()
 
 
 def stream_silver_history(
