@@ -52,3 +52,12 @@ def test_refresh_tables_match_sql(spark, data_dir, folder):
     folders = gold.publish_gold(spark, silver, lake, list(gold.GOLD_TABLES))
     for name, path in folders.items():
         assert_same_rows(gold.read_gold(spark, path, name), tables, read_sql(name), name in ORDERED)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    approx = jobs.approx_distinct_kpis(spark, tables).collect()[0]
+    exact = jobs.gold_kpi_dashboard(spark, tables).collect()[0]
+    for name in ["n_states", "n_products", "n_categories", "n_sellers"]:
+        assert abs(approx[name] - exact[name]) <= 0.05 * exact[name], (name, approx[name], exact[name])
