@@ -2,9 +2,10 @@
 
 ``tables_dir`` holds the raw inputs as Parquet tables named ``api_payloads``,
 ``bronze_sales`` and ``silver_sales``.  Jobs that write put their tables in
-the session's lake (``spark.saleslake.lake``), in a sub-lake tied to the
-input folder, and return what they wrote, read back.  Jobs that only look at
-data return a lazy DataFrame.
+the lake named by ``spark.saleslake.lake`` and return what they wrote, read
+back.  Without that setting a local session gets a scratch lake, split into
+one sub-lake per input folder so different inputs never share state.  Jobs
+that only look at data return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -49,9 +50,15 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def lake_for(spark: SparkSession, tables_dir: str) -> storage.Lake:
-    """The lake that holds what jobs build from the tables in ``tables_dir``."""
+    """The lake that holds what jobs build from the tables in ``tables_dir``.
+
+    The configured lake itself; a scratch lake is split per input folder.
+    """
+    lake = storage.Lake.from_session(spark)
+    if spark.conf.get(storage.SCRATCH_CONF, "false") != "true":
+        return lake
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return storage.Lake(f"{storage.Lake.from_session(spark).root.rstrip('/')}/inputs-{tag}")
+    return storage.Lake(f"{lake.root.rstrip('/')}/inputs-{tag}")
 
 
 # Payloads -----------------------------------------------------------------

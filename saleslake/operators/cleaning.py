@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from saleslake.functions.dates import date_ok, parse_dmy
 from saleslake.functions.numeric import to_number
 from saleslake.functions.text import clean_text
+from saleslake.operators.partitioning import broadcast_if_small
 from saleslake.schema import NUMERIC_FIELDS, SALE_KEY, TEXT_FIELDS
 
 
@@ -76,22 +77,26 @@ def merge_newest(
 ) -> DataFrame:
     """Merge rows into a table holding one row per key: per key, the newest ``day`` wins, then the lowest ``row_id``.
 
-    ``incoming`` must already hold one row per key.  Only the keys present in
-    ``incoming`` are decided: their stored and incoming (day, id) pairs are
-    matched with a null-safe join, the losing side's ids are dropped with
-    anti joins, and everything else in ``stored`` passes through untouched.
-    When the incoming rows are few, adaptive execution broadcasts them and the
-    stored table is only scanned, never shuffled.
+    ``incoming`` must already hold one row per key (persist it: it is read
+    several times).  Only the keys present in ``incoming`` are decided: their
+    stored and incoming (day, id) pairs are matched with a null-safe join, the
+    losing side's ids are dropped with anti joins, and everything else in
+    ``stored`` passes through.  When the incoming rows number at most
+    ``BROADCAST_ROWS`` (counted first), every small side is broadcast, so the
+    stored table is only scanned, never shuffled; larger merges shuffle.
     """
+    n_in = incoming.count()
     mine = stored.select(*keys, F.col(day).alias("_st_day"), F.col(row_id).alias("_st_id"))
     theirs = incoming.select(*[F.col(k).alias(f"_in_{k}") for k in keys], F.col(day).alias("_in_day"), F.col(row_id).alias("_in_id"))
+    theirs = broadcast_if_small(theirs, n_in)
     matched = mine.join(theirs, [mine[k].eqNullSafe(theirs[f"_in_{k}"]) for k in keys], "inner")
     incoming_wins = (F.col("_in_day") > F.col("_st_day")) | (
         (F.col("_in_day") == F.col("_st_day")) & (F.col("_in_id") <= F.col("_st_id"))
     )
-    decided = matched.select(incoming_wins.alias("_wins"), "_st_id", "_in_id")
-    stored_out = decided.where("_wins").select(F.col("_st_id").alias(row_id))
-    incoming_out = decided.where(~F.col("_wins")).select(F.col("_in_id").alias(row_id))
+    # At most one row per arriving key, and read twice below.
+    decided = matched.select(incoming_wins.alias("_wins"), "_st_id", "_in_id").persist()
+    stored_out = broadcast_if_small(decided.where("_wins").select(F.col("_st_id").alias(row_id)), n_in)
+    incoming_out = broadcast_if_small(decided.where(~F.col("_wins")).select(F.col("_in_id").alias(row_id)), n_in)
     kept = stored.join(stored_out, row_id, "left_anti")
     added = incoming.join(incoming_out, row_id, "left_anti")
     return kept.unionByName(added)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -17,3 +17,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# Largest row count broadcast without a shuffle: about a hundred megabytes of keys.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its known row count is at most ``max_rows``.
+
+    The count is checked by the caller (usually of a persisted frame), so a
+    broadcast never grows with the data; beyond the limit the join shuffles
+    both sides as usual.
+    """
+    return F.broadcast(df) if rows <= max_rows else df

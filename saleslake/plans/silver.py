@@ -213,8 +213,9 @@ def upsert_silver_by_day(
             typed.where("date_ok").withColumns({"bronze_id": F.col("id"), "processed_at": stamp})
         ).select(*SILVER_GEO_COLUMNS, F.col("partition_date").alias("load_day"))
         stored = storage.read_snapshot(spark, target, stored_schema)
-        newest = dedup_keep_first(incoming, SALE_KEY, (F.col("load_day").desc(), "bronze_id"))
+        newest = dedup_keep_first(incoming, SALE_KEY, (F.col("load_day").desc(), "bronze_id")).persist()
         storage.publish(merge_newest(stored, newest), target)
+        newest.unpersist()
         for d in chunk:
             storage.touch(spark, f"{merged_log}/{d}")
         typed.unpersist()

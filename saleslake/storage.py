@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LAKE_CONF = "spark.saleslake.lake"
+# Set when the lake is a scratch folder made for a local session without one.
+SCRATCH_CONF = "spark.saleslake.lake.scratch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -112,6 +114,7 @@ class Lake:
             else:
                 raise RuntimeError(f"set {LAKE_CONF} to the lake's shared folder")
             spark.conf.set(LAKE_CONF, root)
+            spark.conf.set(SCRATCH_CONF, "true")
         return Lake(root)
 
     @staticmethod

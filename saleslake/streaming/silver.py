@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from saleslake import storage
 from saleslake.operators.cleaning import dedup_keep_first
+from saleslake.operators.partitioning import broadcast_if_small
 from saleslake.plans.silver import prepare_sales, to_silver
 from saleslake.schema import BRONZE_SCHEMA, SALE_KEY, SILVER_GEO_COLUMNS
 
@@ -45,10 +46,12 @@ def _silver_batch(batch: DataFrame, epoch: int, lake: storage.Lake, out: str) ->
     seen = _emitted_before(spark, out, epoch)
     if seen is not None:
         # Find which of this batch's keys were emitted before by probing the
-        # history with the batch's keys (the small side, broadcast when it
-        # fits), so the history is scanned but never shuffled.
-        probe = first.select(*[F.col(k).alias(f"_b_{k}") for k in SALE_KEY])
+        # history with the batch's keys (the small side, broadcast when its
+        # counted size allows), so the history is scanned but not shuffled.
+        n_batch = first.count()
+        probe = broadcast_if_small(first.select(*[F.col(k).alias(f"_b_{k}") for k in SALE_KEY]), n_batch)
         hits = seen.join(probe, [seen[k].eqNullSafe(probe[f"_b_{k}"]) for k in SALE_KEY], "left_semi")
+        hits = broadcast_if_small(hits, n_batch)
         first = first.join(hits, [first[k].eqNullSafe(hits[k]) for k in SALE_KEY], "left_anti")
     to_silver(first, stamp).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
     batch_first.unpersist()
