@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from saleslake.functions.json import allow_duplicate_keys, as_array, parse_strict
+from saleslake.operators.partitioning import broadcast_if_small
 
 
 def _elements(body):
@@ -67,15 +68,19 @@ def landed_payloads(payloads: DataFrame, checked: DataFrame | None = None) -> Da
     A retry therefore replaces the earlier attempts of the same url.  The
     choice is made on the small columns only (``max_by`` with map-side partial
     aggregation), and the bodies are then kept with a semi join on payload_id,
-    so no body moves through a window.
+    so no body moves through a window, and none is shuffled when the winning
+    ids are few enough to broadcast.
     """
     checked = checked if checked is not None else with_validity(payloads)
     winners = (
         checked.where("valid")
         .groupBy("url")
         .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+        .persist()
     )
-    return checked.join(winners, "payload_id", "left_semi")
+    # One id per url: broadcast when the counted number of urls allows, so the
+    # bodies are filtered where they are read instead of being shuffled.
+    return checked.join(broadcast_if_small(winners, winners.count()), "payload_id", "left_semi")
 
 
 def rejected_payloads(payloads: DataFrame, checked: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ appends its rows, so the usual batch costs only its own size.  A batch that
 replaces an earlier response, or one being replayed after a crash (its rows
 are already in bronze), rewrites the affected day partitions from an index of
 the landed response per url and day, which is idempotent: no response lands
-twice or goes missing.
+twice or goes missing.  The index is partitioned by day too, so a batch reads
+and rewrites only the days it touches.
 """
 
 from __future__ import annotations
@@ -53,8 +54,12 @@ def _land_batch(batch: DataFrame, epoch: int, lake: storage.Lake, bronze_path: s
     )
     if winners.isEmpty():
         return
+    days = [r[0] for r in winners.select("partition_date").distinct().collect()]
+    in_days = F.col("partition_date").isin(days)
+    # The index of landed responses is partitioned by fetch day: a batch reads
+    # and replaces only the days it touches.
     index_path = lake.state("stream_landing_index")
-    old_index = storage.read_snapshot(spark, index_path, INDEX_SCHEMA)
+    old_index = storage.read_partitioned(spark, index_path, INDEX_SCHEMA).where(in_days)
     index = (
         old_index.unionByName(winners)
         .groupBy("url", "partition_date")
@@ -71,8 +76,7 @@ def _land_batch(batch: DataFrame, epoch: int, lake: storage.Lake, bronze_path: s
         stamp.alias("ingestion_time"),
         "partition_date",
     )
-    days = [r[0] for r in winners.select("partition_date").distinct().collect()]
-    stored = storage.read_partitioned(spark, bronze_path, BRONZE_SCHEMA).where(F.col("partition_date").isin(days))
+    stored = storage.read_partitioned(spark, bronze_path, BRONZE_SCHEMA).where(in_days)
     source = F.shiftright(F.col("id"), POSITION_BITS)
 
     # Responses landed earlier that a newer one in this batch replaces.
@@ -90,7 +94,7 @@ def _land_batch(batch: DataFrame, epoch: int, lake: storage.Lake, bronze_path: s
             .drop("_src")
         )
         storage.replace_partitions(kept.unionByName(new_rows).checkpoint(), bronze_path, "partition_date")
-    storage.publish(index, index_path)
+    storage.replace_partitions(index, index_path, "partition_date")
 
 
 def stream_land_payloads(
