@@ -310,15 +310,14 @@ def _set_id(members: list[str], columns: list[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in members)
 
 
-def gold_aggregates(silver: DataFrame, sets: list[str] | None = None) -> DataFrame:
+def gold_aggregates_plan(silver: DataFrame, sets: list[str] | None = None) -> DataFrame:
     """Raw measures of the grouped gold tables from one pass over silver.
 
     Grouping sets (by default category, state, month, product and
     (state, region)) expand each row once per set before the map-side partial
     aggregation, so silver is read once; the geographic measures only count
     in-box rows and are computed only when the (state, region) set is asked
-    for.  The result has one row per group and is checkpointed, because every
-    table reads its own slice of it.
+    for.  The result has one row per group.
     """
     wanted = sets or list(_SETS)
     geo = "geo" in wanted
@@ -335,7 +334,12 @@ def gold_aggregates(silver: DataFrame, sets: list[str] | None = None) -> DataFra
     agg = rows.groupingSets([_SETS[n] for n in wanted], *columns).agg(F.grouping_id().alias("_set"), *measures)
     if not geo:
         agg = agg.withColumn("region", F.lit(None).cast("string"))
-    return storage.materialize(agg)
+    return agg
+
+
+def gold_aggregates(silver: DataFrame, sets: list[str] | None = None) -> DataFrame:
+    """``gold_aggregates_plan`` checkpointed, because every grouped table reads its own slice of it."""
+    return storage.materialize(gold_aggregates_plan(silver, sets))
 
 
 def _slice(shared: DataFrame, name: str, columns: list[str]) -> DataFrame:

@@ -48,3 +48,24 @@ def test_silver_scan_prunes_columns(spark, data_dir):
     plan = plan_of(gold.mart_category(silver))
     assert "ReadSchema: struct<category:string,price:double,rating:double>" in plan
     assert "PartialAggregate" in plan or "HashAggregate(keys=[category" in plan
+
+
+def test_shared_gold_pass_scans_silver_once(spark, data_dir):
+    silver = jobs.read_input(spark, os.path.join(data_dir, "sf0.01"), "silver_sales")
+    text = plan_of(gold.gold_aggregates_plan(silver))
+    assert text.count("FileScan parquet") == 1
+    assert "Expand" in text and text.count("Exchange hashpartitioning") == 1
+
+
+def test_small_upsert_merge_does_not_shuffle_stored_rows(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from saleslake.operators.cleaning import merge_newest
+
+    silver = jobs.read_input(spark, os.path.join(data_dir, "sf0.01"), "silver_sales").withColumn(
+        "load_day", F.col("purchase_date")
+    )
+    incoming = silver.where("purchase_date >= '2024-06-01'").persist()
+    text = plan_of(merge_newest(silver, incoming))
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+    incoming.unpersist()
