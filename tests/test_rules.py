@@ -176,3 +176,27 @@ def test_merge_newest(spark):
     )
     got = sorted(r["v"] for r in merge_newest(stored, incoming).collect())
     assert got == ["new a", "new key", "newer than incoming", "same row again", "untouched"]
+
+
+def test_extra_field_paths_at_any_depth(spark):
+    from saleslake.sources.documents import discover_extra_fields
+
+    # Invented documents exercising every path rule, plus a non-object and broken JSON.
+    docs = [
+        '{"Produto": "a", "Cupom": {"codigo": "X", "regra": {"tipo": {"nivel": 1}}}}',
+        '{"Cupom": {}, "Tags": [1, {"a": 1}], "Origem": null}',
+        '{"Preço": {"valor": 10, "moeda": {}}, "Produto": null}',
+        '[{"Cupom": {"codigo": "Y"}}]',
+        '{"Cupom": {"codigo": "Z"}',
+    ]
+    df = spark.createDataFrame([(i, d, dt.date(2024, 7, 1)) for i, d in enumerate(docs)], "id long, data string, partition_date date")
+    got = {r["field"]: r["rows"] for r in discover_extra_fields(df).collect()}
+    assert got == {
+        "Cupom.codigo": 1,
+        "Cupom.regra.tipo.nivel": 1,
+        "Cupom": 1,
+        "Tags": 1,
+        "Origem": 1,
+        "Preço.valor": 1,
+        "Preço.moeda": 1,
+    }
