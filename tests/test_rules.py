@@ -200,3 +200,17 @@ def test_extra_field_paths_at_any_depth(spark):
         "Preço.valor": 1,
         "Preço.moeda": 1,
     }
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="abcÇçãÉé' -_4\t XYZ", max_size=12), min_size=1, max_size=15))
+def test_clean_text_laws(spark, texts):
+    from tests import brute
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    once = [r[0] for r in df.select(clean_text(F.col("v"))).collect()]
+    assert once == [brute.clean(t) for t in texts]
+    twice = [r[0] for r in spark.createDataFrame([(t,) for t in once], "v string").select(clean_text(F.col("v"))).collect()]
+    assert twice == once
+    upper = [r[0] for r in spark.createDataFrame([(t.upper(),) for t in texts], "v string").select(clean_text(F.col("v"))).collect()]
+    assert upper == once
