@@ -214,3 +214,14 @@ def test_clean_text_laws(spark, texts):
     assert twice == once
     upper = [r[0] for r in spark.createDataFrame([(t.upper(),) for t in texts], "v string").select(clean_text(F.col("v"))).collect()]
     assert upper == once
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789.,eE+- xnaNfid$R", max_size=10), min_size=1, max_size=20))
+def test_numbers_match_the_plain_rule(spark, texts):
+    from tests import brute
+
+    got = col_of(spark, texts, to_number)
+    for t, g in zip(texts, got):
+        want = brute.number(t)
+        assert (g is None and want is None) or g == want, (t, g, want)
