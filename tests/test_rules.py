@@ -225,3 +225,14 @@ def test_numbers_match_the_plain_rule(spark, texts):
     for t, g in zip(texts, got):
         want = brute.number(t)
         assert (g is None and want is None) or g == want, (t, g, want)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789/- ", min_size=0, max_size=11), min_size=1, max_size=20))
+def test_dates_match_the_plain_rule(spark, texts):
+    from tests import brute
+
+    dates = col_of(spark, texts, parse_dmy)
+    oks = col_of(spark, texts, date_ok)
+    for t, d, ok in zip(texts, dates, oks):
+        assert (d, ok) == brute.parse_date(t), t
