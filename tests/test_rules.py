@@ -236,3 +236,29 @@ def test_dates_match_the_plain_rule(spark, texts):
     oks = col_of(spark, texts, date_ok)
     for t, d, ok in zip(texts, dates, oks):
         assert (d, ok) == brute.parse_date(t), t
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["sp", " SP ", "Rj", "\txx", "ba", "N/A", "", None]),
+            st.one_of(st.none(), st.floats(min_value=-60, max_value=20)),
+            st.one_of(st.none(), st.floats(min_value=-90, max_value=0)),
+        ),
+        min_size=1,
+        max_size=12,
+    )
+)
+def test_region_and_repair_laws(spark, rows):
+    from saleslake.operators.geo import lookup_region, repair_coordinates
+
+    df = spark.createDataFrame(rows, "state string, lat double, lon double").withColumn("state", clean_text(F.col("state")))
+    regions = [r["region"] for r in lookup_region(df).collect()]
+    padded = df.withColumn("state", F.concat(F.lit(" "), F.lower(F.col("state")), F.lit("\t")))
+    assert regions == [r["region"] for r in lookup_region(padded.withColumn("state", clean_text(F.col("state")))).collect()]
+    assert None not in regions
+    once = repair_coordinates(df).select("state", "lat", "lon")
+    twice = repair_coordinates(once)
+    assert [tuple(r) for r in once.collect()] == [(r["state"], r["lat"], r["lon"]) for r in twice.collect()]
+    assert not any(r["coords_approximate"] for r in twice.collect())
