@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleslake.llm import byte_bpe, exact_dedup, packing, prefix_tokens, secret_scan, simhash
+from saleslake.llm import byte_bpe, exact_dedup, line_quality, outliers, packing, personal_data, prefix_tokens, secret_scan, shards, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +50,23 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document encoded to token ids and decoded again, as counts and digests."""
     return byte_bpe.encode_documents(_texts(spark, tables_dir), _tokenizer("byte_bpe_50k.json"), digests=True)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether it passes the quality rules of its language and source."""
+    return outliers.judge_quality(_documents(spark, tables_dir))
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email and IP addresses, payment cards, phone numbers and similar numbers in each document."""
+    return personal_data.find_personal_data(_documents(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document as learnt from the labelled ones."""
+    return line_quality.score_quality(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents written to binary shards in training order: where each sequence lies and what it holds."""
+    return shards.write_training_order(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.tiktoken"))

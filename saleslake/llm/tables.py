@@ -46,16 +46,15 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
-def map_texts(df: DataFrame, make: Callable[[], Callable[[list[str]], dict]], schema: str, text: str = "text") -> DataFrame:
-    """Replace the column ``text`` by columns computed from whole batches of texts.
+def map_texts(df: DataFrame, make: Callable[[], Callable[[list[str]], dict]], schema: str, keep_text: bool = False) -> DataFrame:
+    """Replace the column ``text`` by columns computed from whole batches of texts, or add them with ``keep_text``.
 
     ``make()`` runs once per task and returns a function from a list of texts
     (null: empty) to the new columns, a dict of equally long lists. ``schema``
     declares them. All other columns of ``df`` are kept.
     """
-    kept = [c for c in df.columns if c != text]
+    kept = [c for c in df.columns if keep_text or c != "text"]
     declared = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept), schema])
-    spark_schema = df.select(*kept).schema
     new = [part.split()[0] for part in schema.split(", ")]
     types = _arrow_types(schema)
 
@@ -63,12 +62,11 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list[str]], dict]], sc
         compute = make()
         for batch in batches:
             if batch.num_rows:
-                made = compute([t or "" for t in batch.column(text).to_pylist()])
+                made = compute([t or "" for t in batch.column("text").to_pylist()])
                 arrays = [batch.column(c) for c in kept] + [pa.array(made[c], types[c]) for c in new]
                 yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *new])
 
-    assert len(spark_schema) == len(kept)
-    return df.select(*kept, text).mapInArrow(run, declared)
+    return df.mapInArrow(run, declared)
 
 
 def _arrow_types(schema: str) -> dict[str, pa.DataType]:
