@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from saleslake.llm.tables import ROW, Workspace, number_rows
 
 #: Bytes compared in the first round; each later round compares 16 times as many.
-FIRST_BYTES = 64
+FIRST_BYTES = 256
 GROWTH = 16
 
 
@@ -45,7 +45,7 @@ def equal_texts(rows: DataFrame, work: Workspace, first_bytes: int = FIRST_BYTES
         first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW))
         counted = head.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), first.alias("first"))
         shared = work.store(counted.where("n > 1").select(*key, "n", "first"))
-        joined = head.join(shared, key, "left")
+        joined = head.join(shared.hint("merge"), key, "left")  # the groups grow with the corpus: never broadcast them
         goes_on = F.col("n").isNotNull() & ~F.col("ends")
         own = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
         split = work.store(
