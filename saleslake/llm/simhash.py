@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
     work = Workspace(docs.sparkSession)
     prints = work.store(fingerprints(docs.select("doc_id", "text"), words_per_shingle))
     grouped = _rooted(prints, fingerprint_groups(prints, work, max_bits, longest_list))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    smallest = work.store(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))  # stored, so that the join can split a large group
     return grouped.join(smallest, "root").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
