@@ -93,8 +93,10 @@ def near_links(distinct: DataFrame, work: Workspace, max_bits: int, longest_list
     The inverted index lists fingerprints by what they hold at certain byte
     positions; single positions would list a 256th of the corpus each, so
     several are taken together. A list over ``longest_list`` is split by
-    further bits until none is left, which loses no pair.
+    further bits until none is left, which loses no pair; below eight members
+    that would not end.
     """
+    longest_list = max(longest_list, 8)
     entries = distinct.select("fingerprint", F.explode(F.array(*map(F.lit, index_masks(max_bits)))).alias("mask"))
     found = []
 
