@@ -1,10 +1,11 @@
 """Strict JSON handling on top of Spark's variant type.
 
 Spark's lenient JSON functions accept single quotes, ``NaN`` and text after the
-first value (``[1,2] xx`` has two elements for ``json_array_length``).  Wrapping
-the text in one more pair of brackets before a strict variant parse turns any
-trailing text into a syntax error, so the checks below accept exactly one
-standard JSON value with optional white space around it.
+first value (``[1,2] xx`` has two elements for ``json_array_length``), and so
+does the strict variant parse once a closing bracket has matched.  The checks
+below therefore put a hash of the text behind it: only if the parser finds the
+hash right after the first value was the text exactly one standard JSON value,
+with optional white space around it.
 """
 
 from __future__ import annotations
@@ -22,14 +23,24 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
 
 def parse_strict(c: Column) -> Column:
     """Variant of the text's single JSON value, or NULL if it is not exactly one valid value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    only_one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    mark = F.xxhash64(c)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark.cast("string"), F.lit("]")))
+    only_one = F.try_variant_get(wrapped, "$[1]", "bigint") == mark
     return F.when(only_one, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def as_array(v: Column) -> Column:
-    """``array<variant>`` when the variant is a JSON array, else NULL."""
-    return F.try_variant_get(v, "$", "array<variant>")
+def array_elements(c: Column) -> Column:
+    """``array<variant>`` of the text's elements if it is exactly one JSON array, else NULL.
+
+    One variant holds at most 128 MiB.  Here only each element becomes a
+    variant, so an array may be as long as a string can be.
+    """
+    mark = F.xxhash64(c)
+    wrapped = F.concat(F.lit('{"items":'), c, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, "items array<variant>, mark bigint", strict)
+    alone = (parsed["mark"] == mark) & (F.size(F.json_object_keys(wrapped)) == 2)
+    return F.when(alone, parsed["items"])
 
 
 def is_object(v: Column) -> Column:

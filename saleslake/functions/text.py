@@ -26,13 +26,16 @@ def title_case(c: Column) -> Column:
     Characters that are not letters stay as they are, so ``cartao_credito``
     becomes ``Cartao_Credito`` and ``tv led 4k`` becomes ``Tv Led 4K``.
     ``initcap`` would split on white space only, which is a different rule.
+    A letter whose upper case is two letters keeps only the first of them upper
+    (``ßa`` gives ``Ssa``), so that cleaning twice changes nothing.
     """
+    first = lambda t: F.upper(F.substring(t, 1, 1))
     tokens = F.regexp_extract_all(c, F.lit(_TOKENS), 0)
     cased = F.transform(
         tokens,
         lambda t: F.when(
             t.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30))),
+            F.concat(F.substring(first(t), 1, 1), F.lower(F.substring(first(t), 2, 9)), F.lower(F.substring(t, 2, 1 << 30))),
         ).otherwise(t),
     )
     return F.when(c.isNotNull(), F.array_join(cased, ""))

@@ -37,7 +37,7 @@ def growth_like_for_like(silver: DataFrame, days: int = 30, prior_days: int = 30
     latest = silver.select(F.max("purchase_date")).scalar()
     recent = (d >= cutoff) & (d <= latest)
     prior = (d >= F.date_sub(cutoff, prior_days)) & (d < cutoff)
-    row = silver.agg(*period_sums(recent, prior), F.count(F.lit(1)).alias("_rows")).where("_rows > 0")
+    row = silver.agg(*period_sums(recent, prior))
     row = with_growth(row, "sales_growth", "orders_growth")
     return row.select(
         cutoff.alias("cutoff"),

@@ -29,7 +29,7 @@ def bronze_load_audit(bronze: DataFrame) -> DataFrame:
     )
     return rows.groupBy("partition_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("data").alias("distinct_documents"),
+        F.count_distinct(F.unhex(F.sha2("data", 256))).alias("distinct_documents"),
         F.count_if("non_object").alias("non_objects"),
         F.count_if("bad_date").alias("bad_dates"),
         F.min("ingestion_time").alias("first_ingestion"),

@@ -9,14 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from saleslake.functions.json import allow_duplicate_keys, as_array, parse_strict
+from saleslake.functions.json import allow_duplicate_keys, array_elements, parse_strict
 from saleslake.operators.partitioning import broadcast_if_small
 
 
-def _elements(body):
-    return as_array(parse_strict(body))
-
-
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """One row per response: ``payload_id, url, valid, elements``.
 
@@ -26,7 +22,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     number of top-level elements of a valid body, else NULL.
     """
     allow_duplicate_keys(payloads.sparkSession)
-    n = F.size(_elements(F.col("body")))
+    n = F.size(array_elements(F.col("body")))
     valid = (F.col("status") == 200) & F.coalesce(n > 0, F.lit(False))
     return payloads.select(
         "payload_id",
@@ -39,7 +35,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
 def with_validity(payloads: DataFrame) -> DataFrame:
     """The responses with a ``valid`` flag and the parsed ``items`` of valid bodies."""
     allow_duplicate_keys(payloads.sparkSession)
-    items = _elements(F.col("body"))
+    items = array_elements(F.col("body"))
     valid = (F.col("status") == 200) & F.coalesce(F.size(items) > 0, F.lit(False))
     return payloads.withColumn("items", F.when(valid, items)).withColumn("valid", valid)
 
@@ -99,14 +95,13 @@ def rejection_reasons(payloads: DataFrame) -> DataFrame:
     """
     allow_duplicate_keys(payloads.sparkSession)
     body = F.col("body")
-    value = parse_strict(body)
-    items = as_array(value)
+    items = array_elements(body)
     reason = (
         F.when(F.col("status") != 200, F.lit("http_status"))
         .when(body.isNull() | (body == ""), F.lit("no_body"))
-        .when(value.isNull(), F.lit("not_json"))
-        .when(items.isNull(), F.lit("not_array"))
         .when(F.size(items) == 0, F.lit("empty_array"))
+        .when(items.isNull() & parse_strict(body).isNull(), F.lit("not_json"))
+        .when(items.isNull(), F.lit("not_array"))
     )
     return payloads.select("payload_id", "url", "fetched_at", "status", reason.alias("reason")).where(
         F.col("reason").isNotNull()

@@ -170,8 +170,8 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a partitioned Parquet table; an absent table reads as empty with ``schema``."""
-    if not path_exists(spark, path):
+    """Read a partitioned Parquet table; an absent table, or one without any rows yet, reads as empty with ``schema``."""
+    if all(name.startswith(("_", ".")) for name in list_names(spark, path)):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
