@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -119,7 +120,7 @@ def write_training_order(docs: DataFrame, ranks_path: str, folder: str | None =
     spark = docs.sparkSession
     work = Workspace(spark)
     folder = folder or f"{work.path}/shards"
-    cut = work.store(cut_sequences(docs, ranks_path, length, end_id))
+    cut = work.store(cut_sequences(docs, ranks_path, length, end_id), level=9)
     counts = work.store(cut.groupBy("task").agg(F.count(F.lit(1)).alias("n")))
     size = counts.agg(F.sum("n")).first()[0] or 0
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # one short row per task of the first pass
@@ -133,9 +134,13 @@ def write_training_order(docs: DataFrame, ranks_path: str, folder: str | None =
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), size, key))
 
+    @F.pandas_udf("binary")
+    def packed(ids: pd.Series) -> pd.Series:  # token ids shrink by their frequencies, which the shuffle's own codec doesn't use
+        return ids.map(zstandard.ZstdCompressor().compress)
+
     def write(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("slot")
-        number, records = shard["shard"][0].as_py(), shard["ids"].to_pylist()
+        number, records = shard["shard"][0].as_py(), list(map(zstandard.ZstdDecompressor().decompress, shard["ids"].to_pylist()))
         files, root = _open(folder)
         path = f"{root}/{number:08d}.bin"
         draft = f"{path}.{TaskContext.get().taskAttemptId()}"
@@ -146,7 +151,7 @@ def write_training_order(docs: DataFrame, ranks_path: str, folder: str | None =
         added = {"byte_offset": pa.array([i * 2 * length for i in range(len(records))]), "ids_crc32": pa.array(list(map(zlib.crc32, records))), "path": pa.array([path] * len(records))}
         return pa.table({"slot": shard["slot"], "shard": shard["shard"], "byte_offset": added["byte_offset"], "n_tokens": shard["n_tokens"], "ids_crc32": added["ids_crc32"], "doc_ids": shard["doc_ids"], "path": added["path"]})
 
-    placed = numbered.select(slot(F.col("place") + F.col("before")).alias("slot"), "n_tokens", "doc_ids", "ids")
+    placed = numbered.select(slot(F.col("place") + F.col("before")).alias("slot"), "n_tokens", "doc_ids", packed("ids").alias("ids"))
     sharded = placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("long"))
     written = sharded.groupBy("shard").applyInArrow(write, "slot long, shard long, byte_offset long, n_tokens int, ids_crc32 long, doc_ids array<long>, path string")
     return work.store(written)

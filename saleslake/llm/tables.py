@@ -26,11 +26,11 @@ class Workspace:
         self.path = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
         self._made, self._kept_from = 0, 1
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a table of its own and return a frame that reads it."""
+    def store(self, df: DataFrame, level: int = 3) -> DataFrame:
+        """Write ``df`` as a table of its own, compressed at ``level``, and return a frame that reads it."""
         self._made += 1
         path = f"{self.path}/{self._made}"
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", level).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def keep_only_last(self) -> None:
