@@ -20,8 +20,9 @@ from saleslake.operators.cleaning import assert_dates_ok, check_dates, clean_tex
 from saleslake.operators.partitioning import spread
 from saleslake.operators.geo import add_distance, lookup_region as add_region, repair_coordinates as repair
 from saleslake.plans import analytics, gold
-from saleslake.plans.audit import bronze_load_audit as audit_bronze
+from saleslake.plans.audit import bronze_load_audit as audit_bronze, quarantine_report as report_quarantine, removable_snapshots, trace_sales
 from saleslake.plans.gold import DEFAULT_RUN_TS
+from saleslake.plans.landing import DEFAULT_LAND_DATE
 from saleslake.plans.silver import (
     DEFAULT_SILVER_DATE,
     backfill_silver_by_day as backfill,
@@ -144,6 +145,21 @@ def bronze_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_bronze(read_input(spark, tables_dir, "bronze_sales"))
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str, run_date: str | dt.date = DEFAULT_LAND_DATE) -> DataFrame:
+    """Every response and sale sent to quarantine, with its load day and the reason."""
+    return report_quarantine(read_input(spark, tables_dir, "api_payloads"), read_input(spark, tables_dir, "bronze_sales"), run_date)
+
+
+def trace_sale_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every bronze row in silver, and which dropped duplicates may be sales of their own."""
+    return trace_sales(prepare_sales(read_input(spark, tables_dir, "bronze_sales")))
+
+
+def snapshot_retention(spark: SparkSession, tables_dir: str, keep: int = 7) -> DataFrame:
+    """The stored versions that a retention job may remove, from the log ``table_snapshots``."""
+    return removable_snapshots(read_input(spark, tables_dir, "table_snapshots"), keep)
+
+
 # Silver builds --------------------------------------------------------------
 
 
@@ -245,6 +261,7 @@ seller_performance_tiers = _silver_view(analytics.seller_performance_tiers)
 monthly_sales_by_region = _silver_view(analytics.monthly_sales_by_region)
 approx_distinct_kpis = _silver_view(analytics.approx_distinct_kpis)
 silver_quality_report = _silver_view(analytics.silver_quality_report)
+sales_cube = _silver_view(analytics.sales_cube)
 
 
 # Streams ----------------------------------------------------------------------

@@ -143,3 +143,28 @@ def silver_quality_report(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("coords_approximate")).alias("repaired"),
         F.count_if(~point_ok).alias("unusable_point"),
     )
+
+
+#: Dimensions of the sales cube, in the order in which levels name them.
+CUBE_DIMENSIONS = ("year_month", "region", "state", "category", "payment_type")
+
+
+def sales_cube(silver: DataFrame) -> DataFrame:
+    """Sales, orders, mean rating and sellers at every drill-down level of ``CUBE_DIMENSIONS``.
+
+    ``level`` names the dimensions a row is broken down by; the others are
+    NULL in it.  Sales are summed per seller first, so the 32 levels are
+    computed from combinations that occur and not from single sales.
+    """
+    dated = silver.withColumn("year_month", month_key(F.col("purchase_date")))
+    combined = dated.groupBy(*CUBE_DIMENSIONS, "seller").agg(
+        F.sum("price").alias("sales"), F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"), F.count("rating").alias("rated")
+    )
+    cube = combined.cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS]).alias("level"),
+        F.coalesce(F.sum("sales"), F.lit(0.0)).alias("total_sales"),
+        F.sum("n").alias("orders"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
+        F.count_distinct("seller").alias("n_sellers"),
+    )
+    return cube.select("level", *CUBE_DIMENSIONS, "total_sales", "orders", "avg_rating", "n_sellers")

@@ -4,46 +4,50 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from saleslake import storage
 from saleslake.plans.gold import DEFAULT_RUN_TS, ts_literal
 from saleslake.schema import BRONZE_SCHEMA
-from saleslake.operators.partitioning import spread
+from saleslake.operators.partitioning import broadcast_if_small, spread
 from saleslake.sources.payloads import landed_payloads, rejected_payloads, with_validity
 
 DEFAULT_LAND_DATE = "2024-07-01"
 
 
-def payload_documents(payloads: DataFrame, checked: DataFrame | None = None) -> DataFrame:
-    """Documents of the landing responses: ``fetched_at, payload_id, position, data``.
+def response_offsets(landed: DataFrame) -> DataFrame:
+    """For each landing response, how many documents come before it: ``payload_id, before``.
 
-    Each element of a landed array is one document, object or not, as compact
-    JSON text.  Positions start at 1.
+    Responses are ordered by (fetched_at, payload_id).  Only their sizes are
+    sorted; the counts run within each sorted partition, and one row per
+    partition carries the total of the partitions before it.
     """
-    return landed_payloads(payloads, checked).select(
-        "fetched_at",
-        "payload_id",
-        F.posexplode("items").alias("pos", "item"),
-    ).select(
-        "fetched_at",
-        "payload_id",
-        (F.col("pos") + 1).alias("position"),
-        F.to_json("item").alias("data"),
+    sizes = storage.materialize(
+        landed.select("fetched_at", "payload_id", F.size("items").cast("long").alias("n"))
+        .orderBy("fetched_at", "payload_id")
+        .select("payload_id", "n", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
     )
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sizes.groupBy("part").agg(F.sum("n").alias("n"))
+    totals = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("parts_before"))
+    within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    running = sizes.withColumn("own_before", F.coalesce(F.sum("n").over(within), F.lit(0)))
+    return running.join(totals, "part").select("payload_id", (F.col("parts_before") + F.col("own_before")).alias("before"))
 
 
-def number_documents(docs: DataFrame, first_id: int) -> DataFrame:
-    """Give documents unique ids rising with (fetched_at, payload_id, position).
+def numbered_documents(payloads: DataFrame, first_id: int, checked: DataFrame | None = None) -> DataFrame:
+    """Documents of the landing responses: ``id, data``.
 
-    A global sort range-partitions the documents, so partition k holds only
-    keys above those of partition k-1; ``monotonically_increasing_id`` then
-    rises across partitions and within each one.  The ids are sparse but
-    unique, start at ``first_id`` and are reproduced exactly when a lost task
-    is recomputed, because the sort order is total.
+    Each element of a landed array is one document, object or not, as compact
+    JSON text.  Ids start at ``first_id`` and rise without gaps with
+    (fetched_at, payload_id, position in the array); no document is sorted or
+    shuffled for them.
     """
-    ordered = docs.orderBy("fetched_at", "payload_id", "position")
-    return ordered.withColumn("id", F.monotonically_increasing_id() + F.lit(first_id))
+    landed = landed_payloads(payloads, checked)
+    offsets = storage.materialize(response_offsets(landed))
+    placed = landed.join(broadcast_if_small(offsets, offsets.count()), "payload_id")
+    items = placed.select("before", F.posexplode("items").alias("pos", "item"))
+    return items.select((F.col("before") + F.col("pos") + F.lit(first_id)).alias("id"), F.to_json("item").alias("data"))
 
 
 def land_bronze_partition(
@@ -65,21 +69,19 @@ def land_bronze_partition(
     day = F.lit(str(run_date)).cast("date")
     checked = with_validity(spread(payloads)).persist()
 
-    storage.replace_partitions(
-        rejected_payloads(payloads, checked).withColumn("partition_date", day),
-        lake.quarantine("payloads"),
-        "partition_date",
-    )
+    rejected = rejected_payloads(payloads, checked).withColumn("partition_date", day)
+    storage.replace_partitions(rejected, lake.quarantine("payloads"), "partition_date")
+    if rejected.isEmpty():
+        storage.clear_partitions(rejected, lake.quarantine("payloads"), "partition_date", [str(run_date)])
 
     first_id = next_bronze_id(spark, lake, run_date)
 
-    docs = payload_documents(payloads, checked)
-    rows = number_documents(docs, first_id).select(
-        "id", "data", ts_literal(run_ts).alias("ingestion_time"), day.alias("partition_date")
-    )
     try:
         if checked.where("valid").isEmpty():
             raise ValueError(f"no valid API response to land for {run_date}")
+        rows = numbered_documents(payloads, first_id, checked).select(
+            "id", "data", ts_literal(run_ts).alias("ingestion_time"), day.alias("partition_date")
+        )
         storage.replace_partitions(rows, lake.bronze, "partition_date")
     finally:
         checked.unpersist()

@@ -10,6 +10,7 @@ dates are handled, and how the result replaces what is stored.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -113,6 +114,26 @@ def rebuild_silver_history(
     return spark.read.parquet(folder)
 
 
+def load_identities(bronze: DataFrame) -> dict[str, str]:
+    """What tells a day's load from an earlier load of the same day: its row count, largest id and load time."""
+    loads = bronze.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"), F.max("ingestion_time").alias("loaded_at")
+    )
+    stamp = lambda t: t.strftime("%Y%m%dT%H%M%S%f") if t else "none"
+    return {str(r["partition_date"]): f"{r['rows']}-{r['max_id']}-{stamp(r['loaded_at'])}" for r in loads.collect()}
+
+
+def recorded_loads(spark: SparkSession, log: str) -> dict[str, str]:
+    """The identity of each day's load that ``record_load`` noted last."""
+    names = [n.split("@") for n in storage.list_names(spark, log) if n.count("@") == 2]
+    return {day: identity for day, _, identity in names}
+
+
+def record_load(spark: SparkSession, log: str, day: str, identity: str) -> None:
+    """Note that a day's load has been worked into a table."""
+    storage.touch(spark, f"{log}/{day}@{time.time_ns():020d}@{identity}")
+
+
 def backfill_silver_by_day(
     spark: SparkSession,
     bronze: DataFrame,
@@ -126,15 +147,15 @@ def backfill_silver_by_day(
     is partitioned by (load day, sale key), so days never mix.  A day holding a
     malformed date gives no rows and is listed among the failed days, while
     the other days succeed.  Results land in a table partitioned by
-    ``run_date``; a restart skips the days already written or failed.
+    ``run_date``; a restart skips the days already written or failed, but does
+    a day again that has been landed anew since.
     """
     out_path = lake.path("silver", "sales_by_day")
     failed_path = lake.audit("backfill_failed_days")
+    log = lake.state("backfill_days")
     storage.checkpoint_dir(spark)
-    done = {n.split("=", 1)[1] for n in storage.list_names(spark, out_path) if n.startswith("run_date=")}
-    done |= {n.split("=", 1)[1] for n in storage.list_names(spark, failed_path) if n.startswith("run_date=")}
-    days = sorted(str(r[0]) for r in bronze.select("partition_date").distinct().collect())
-    pending = [d for d in days if d not in done]
+    loads, done = load_identities(bronze), recorded_loads(spark, log)
+    pending = sorted(d for d in loads if done.get(d) != loads[d])
 
     for i in range(0, len(pending), days_per_job):
         chunk = pending[i : i + days_per_job]
@@ -148,9 +169,15 @@ def backfill_silver_by_day(
         good = typed.join(
             F.broadcast(failed.select(F.col("run_date").alias("partition_date"))), "partition_date", "left_anti"
         )
-        storage.replace_partitions(rows_with_run_date(good, run_ts), out_path, "run_date")
-        if not failed.isEmpty():
+        rows = rows_with_run_date(good, run_ts)
+        storage.replace_partitions(rows, out_path, "run_date")
+        bad_days = {str(r[0]) for r in failed.select("run_date").collect()}
+        if bad_days:
             storage.replace_partitions(failed, failed_path, "run_date")
+        storage.clear_partitions(rows, out_path, "run_date", sorted(bad_days))
+        storage.clear_partitions(failed, failed_path, "run_date", [d for d in chunk if d not in bad_days])
+        for d in chunk:
+            record_load(spark, log, d, loads[d])
         typed.unpersist()
 
     result = storage.read_partitioned(spark, out_path, _by_day_schema())
@@ -192,13 +219,18 @@ def upsert_silver_by_day(
     recorded after its commit; a restart merges only unrecorded days, and
     replaying a recorded day would give the same rows.  ``days_per_commit``
     days share one commit with the same result as merging them one by one.
+    When a merged day has been landed again, its old rows may have replaced
+    older days' rows, so all days present in bronze are merged anew in one
+    commit; stored rows of days that bronze no longer holds stay.
     """
     target = table or lake.path("silver", "sales_upserted")
     merged_log = lake.state("upsert_merged_days")
     quarantine = lake.quarantine("upsert_dates")
-    done = set(storage.list_names(spark, merged_log))
-    days = sorted(str(r[0]) for r in bronze.select("partition_date").distinct().collect())
-    pending = [d for d in days if d not in done]
+    loads, done = load_identities(bronze), recorded_loads(spark, merged_log)
+    landed_again = any(d in done and done[d] != loads[d] for d in loads)
+    pending = sorted(d for d in loads if landed_again or d not in done)
+    if landed_again:
+        days_per_commit = len(pending)
     stored_schema = T.StructType(list(SILVER_SCHEMA.fields) + [T.StructField("load_day", T.DateType())])
 
     for i in range(0, len(pending), days_per_commit):
@@ -207,17 +239,21 @@ def upsert_silver_by_day(
         days_of_chunk = bronze.where(F.col("partition_date").isin([F.lit(d).cast("date") for d in chunk]))
         typed = prepare_sales(spread(days_of_chunk)).persist()
         bad = typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text")
-        if not bad.isEmpty():
+        bad_days = {str(r[0]) for r in bad.select("partition_date").distinct().collect()}
+        if bad_days:
             storage.replace_partitions(bad, quarantine, "partition_date")
+        storage.clear_partitions(bad, quarantine, "partition_date", [d for d in chunk if d not in bad_days])
         incoming = enrich_geography(
             typed.where("date_ok").withColumns({"bronze_id": F.col("id"), "processed_at": stamp})
         ).select(*SILVER_GEO_COLUMNS, F.col("partition_date").alias("load_day"))
         stored = storage.read_snapshot(spark, target, stored_schema)
+        if landed_again:
+            stored = stored.where(~F.col("load_day").isin([F.lit(d).cast("date") for d in chunk]))
         newest = dedup_keep_first(incoming, SALE_KEY, (F.col("load_day").desc(), "bronze_id")).persist()
         storage.publish(merge_newest(stored, newest), target)
         newest.unpersist()
         for d in chunk:
-            storage.touch(spark, f"{merged_log}/{d}")
+            record_load(spark, merged_log, d, loads[d])
         typed.unpersist()
 
     return storage.read_snapshot(spark, target, stored_schema).select(*SILVER_GEO_COLUMNS)

@@ -169,6 +169,14 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def clear_partitions(df: DataFrame, path: str, partition_col: str, values: list[str]) -> None:
+    """Replace those of the given partitions that exist by empty ones with the columns of ``df``."""
+    stored = set(list_names(df.sparkSession, path))
+    for value in values:
+        if f"{partition_col}={value}" in stored:
+            df.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a partitioned Parquet table; an absent table, or one without any rows yet, reads as empty with ``schema``."""
     if all(name.startswith(("_", ".")) for name in list_names(spark, path)):

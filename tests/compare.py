@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("api_payloads", "bronze_sales", "silver_sales")
+TABLES = ("api_payloads", "bronze_sales", "silver_sales", "table_snapshots")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -28,6 +28,8 @@ CASES = [
     (jobs.validate_payloads, "validate_payloads", False),
     (jobs.payload_rejections, "payload_rejections", False),
     (jobs.silver_quality_report, "silver_quality_report", False),
+    (jobs.sales_cube, "sales_cube", False),
+    (jobs.snapshot_retention, "snapshot_retention", False),
 ]
 
 

@@ -241,3 +241,34 @@ def test_ids_of_a_later_landing_start_above_recorded_days(spark, tables):
     assert second[0] > first
     again = land_bronze_partition(spark, payloads, lake, "2024-07-01", RUN_TS).agg(F.min("id")).first()[0]
     assert again > second[1]
+
+
+def test_quarantine_report(spark, tables, payload_rows, bronze_rows):
+    want = {("sale", s["bronze_id"]): (s["partition_date"], "malformed_date") for s in map(brute.sale, bronze_rows) if not s["date_ok"]}
+    for r in payload_rows:
+        if brute_items(r) is None:
+            body = (r["body"] or "").strip()
+            empty = not body or (body[0] == "[" and body[-1] == "]" and not body[1:-1].strip())
+            reason = "status" if r["status"] != 200 else "empty_body" if empty else "malformed_body"
+            want["payload", r["payload_id"]] = (dt.date(2024, 7, 1), reason)
+    got = {(r["kind"], r["item_id"]): (r["load_day"], r["reason"]) for r in jobs.quarantine_report(spark, tables).collect()}
+    assert got == want
+
+
+def test_lineage_of_every_sale(spark, tables, bronze_rows):
+    details = ("category", "price", "freight", "state", "rating", "payment_type", "installments")
+    sales = [brute.sale(r) for r in bronze_rows]
+    kept = brute.dedup_first([s for s in sales if s["date_ok"]], lambda s: (s["partition_date"], s["bronze_id"]))
+    key = lambda s: (s["product"], s["purchase_date"], s["seller"])
+    by_key = {key(s): s for s in kept}
+    want = {}
+    for s in sales:
+        first = by_key[key(s)] if s["date_ok"] else None
+        if first is None:
+            want[s["bronze_id"]] = ("quarantined", None, None)
+        elif first["bronze_id"] == s["bronze_id"]:
+            want[s["bronze_id"]] = ("kept", s["bronze_id"], None)
+        else:
+            want[s["bronze_id"]] = ("duplicate", first["bronze_id"], any(s[c] != first[c] for c in details))
+    got = {r["id"]: (r["outcome"], r["kept_id"], r["differs"]) for r in jobs.trace_sale_lineage(spark, tables).collect()}
+    assert got == want
