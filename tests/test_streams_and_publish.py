@@ -66,21 +66,24 @@ def test_stream_landing_with_restart(spark, tables):
     assert len({r["id"] for r in rows}) == len(rows)
 
 
-def test_stream_silver_matches_history_rebuild(spark, tables):
+@pytest.mark.parametrize("file_order", [[0, 1, 2, 3, 4], [3, 1, 4, 0, 2]])
+def test_stream_silver_matches_history_rebuild(spark, tables, file_order):
     bronze = pd.read_parquet(os.path.join(tables, "bronze_sales.parquet"))
     src = tempfile.mkdtemp(prefix="bronze-stream-")
     staged = tempfile.mkdtemp(prefix="bronze-later-")
-    paths = _split(bronze, 5, staged, "id")
-    for p in paths[:3]:
-        os.link(p, os.path.join(src, os.path.basename(p)))
+    paths = _split(bronze, 5, staged, ["partition_date", "id"])
+    for age, i in enumerate(file_order):
+        os.utime(paths[i], (1_700_000_000 + 60 * age,) * 2)
     lake = fresh_lake(spark, tables, seed=False)
-    stream_silver_history(spark, src, lake)
-    for p in paths[3:]:
-        os.link(p, os.path.join(src, os.path.basename(p)))
-    got = stream_silver_history(spark, src, lake).collect()
-    sales = [s for s in map(brute.sale, bronze.to_dict("records")) if s["date_ok"]]
-    want = brute.dedup_first(sales, lambda s: (s["partition_date"], s["bronze_id"]))
-    _assert_rows(got, _silver_expected(want), skip=("processed_at",))
+    for arrived in (file_order[:3], file_order[3:]):
+        for i in arrived:
+            os.link(paths[i], os.path.join(src, os.path.basename(paths[i])))
+        got = stream_silver_history(spark, src, lake, files_per_batch=2)
+    sales = [s for s in map(brute.sale, bronze.to_dict("records"))]
+    want = brute.dedup_first([s for s in sales if s["date_ok"]], lambda s: (s["partition_date"], s["bronze_id"]))
+    _assert_rows(got.collect(), _silver_expected(want), skip=("processed_at",))
+    rejected = spark.read.parquet(lake.quarantine("stream_silver_dates"))
+    assert sorted(r["id"] for r in rejected.collect()) == sorted(s["bronze_id"] for s in sales if not s["date_ok"])
 
 
 def test_daily_refresh_and_rerun(spark, tables):
