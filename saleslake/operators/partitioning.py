@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than that.
+# A scan with this many splits is parsed as it is: each split takes bounded time, however many cores are free.
+ENOUGH_SPLITS = 32
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Round-robin a table's ``scan`` over the cluster's cores when it has only a few splits.
 
     Parsing JSON documents costs far more per byte than reading them, and a
-    small Parquet file with few row groups gives only one or two tasks.  A
-    table large enough to yield at least one split per core is returned
-    unchanged, so big inputs never pay for an extra shuffle.
+    small Parquet file with few row groups gives only one or two tasks.  Apply
+    it to a bare scan, whose splits are known without running a job; filters
+    and column choices added later still reach the scan.  Larger tables are
+    returned unchanged, so their documents are never shuffled.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    target = min(scan.sparkSession.sparkContext.defaultParallelism, ENOUGH_SPLITS)
+    return scan if scan.rdd.getNumPartitions() >= target else scan.repartition(target)
 
 
 # Largest row count broadcast without a shuffle: about a hundred megabytes of keys.

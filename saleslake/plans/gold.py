@@ -351,8 +351,13 @@ def _slice(shared: DataFrame, name: str, columns: list[str]) -> DataFrame:
     return keyed
 
 
-def build_gold(silver: DataFrame, names: list[str], run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
-    """The named gold tables, with all grouped ones finished from one shared aggregation."""
+def build_gold(
+    silver: DataFrame, names: list[str], run_ts: str | dt.datetime = DEFAULT_RUN_TS, shared: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The named gold tables, with all grouped ones finished from one shared aggregation.
+
+    ``shared`` takes the place of that aggregation if a caller has it already.
+    """
     needs = {
         "mart_category": "category",
         "mart_state": "state",
@@ -363,7 +368,8 @@ def build_gold(silver: DataFrame, names: list[str], run_ts: str | dt.datetime =
         "kpi_categories": "category",
     }
     sets = [s for s in _SETS if any(needs.get(n) == s for n in names)]
-    shared = gold_aggregates(silver, sets) if sets else None
+    if sets and shared is None:
+        shared = gold_aggregates(silver, sets)
     columns = _SET_COLUMNS if "geo" in sets else [c for c in _SET_COLUMNS if c != "region"]
 
     def part(name: str) -> DataFrame:

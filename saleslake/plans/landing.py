@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from saleslake import storage
 from saleslake.plans.gold import DEFAULT_RUN_TS, ts_literal
 from saleslake.schema import BRONZE_SCHEMA
-from saleslake.operators.partitioning import broadcast_if_small, spread
+from saleslake.operators.partitioning import broadcast_if_small
 from saleslake.sources.payloads import landed_payloads, rejected_payloads, with_validity
 
 DEFAULT_LAND_DATE = "2024-07-01"
@@ -67,7 +67,7 @@ def land_bronze_partition(
     """
     storage.create_layers(spark, lake)
     day = F.lit(str(run_date)).cast("date")
-    checked = with_validity(spread(payloads)).persist()
+    checked = with_validity(payloads).persist()
 
     rejected = rejected_payloads(payloads, checked).withColumn("partition_date", day)
     storage.replace_partitions(rejected, lake.quarantine("payloads"), "partition_date")

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from saleslake import storage
 from saleslake.operators.cleaning import assert_dates_ok, dedup_keep_first, merge_newest, type_sales
 from saleslake.operators.geo import enrich_geography
-from saleslake.operators.partitioning import spread
 from saleslake.plans.gold import DEFAULT_RUN_TS, ts_literal
 from saleslake.schema import SALE_KEY, SILVER_BASIC_COLUMNS, SILVER_GEO_COLUMNS, SILVER_SCHEMA
 from saleslake.sources.documents import flatten_documents
@@ -68,7 +67,7 @@ def build_silver(
     and the build is recorded in the ``silver_builds`` audit table with the
     row count observed during the write.
     """
-    typed = prepare_sales(spread(bronze_day(bronze, run_date))).persist()
+    typed = prepare_sales(bronze_day(bronze, run_date)).persist()
     try:
         counts = typed.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("date_ok")).alias("bad")).first()
         if counts["bad"]:
@@ -101,17 +100,13 @@ def rebuild_silver_history(
     load day wins, and within that day the lowest id.  The quarantine keeps
     ``id, partition_date, date_text`` of the rejected rows.
     """
-    typed = prepare_sales(spread(bronze)).persist()
-    try:
-        storage.publish(
-            typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text"),
-            lake.quarantine("silver_history_dates"),
-        )
-        kept = dedup_keep_first(typed.where("date_ok"), SALE_KEY, ("partition_date", "id"))
-        folder = storage.publish(to_silver(kept, run_ts), lake.silver)
-    finally:
-        typed.unpersist()
-    return spark.read.parquet(folder)
+    typed = prepare_sales(bronze)  # read once for each of the two tables; the first pass parses the dates only
+    storage.publish(
+        typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text"),
+        lake.quarantine("silver_history_dates"),
+    )
+    kept = dedup_keep_first(typed.where("date_ok"), SALE_KEY, ("partition_date", "id"))
+    return spark.read.parquet(storage.publish(to_silver(kept, run_ts), lake.silver))
 
 
 def load_identities(bronze: DataFrame) -> dict[str, str]:
@@ -160,7 +155,7 @@ def backfill_silver_by_day(
     for i in range(0, len(pending), days_per_job):
         chunk = pending[i : i + days_per_job]
         days_of_chunk = bronze.where(F.col("partition_date").isin([F.lit(d).cast("date") for d in chunk]))
-        typed = prepare_sales(spread(days_of_chunk)).persist()
+        typed = prepare_sales(days_of_chunk).persist()
         failed = typed.where(~F.col("date_ok")).groupBy(F.col("partition_date").alias("run_date")).agg(
             F.count(F.lit(1)).alias("bad_dates")
         )
@@ -237,7 +232,7 @@ def upsert_silver_by_day(
         chunk = pending[i : i + days_per_commit]
         stamp = ts_literal(run_ts) if run_ts is not None else F.localtimestamp()
         days_of_chunk = bronze.where(F.col("partition_date").isin([F.lit(d).cast("date") for d in chunk]))
-        typed = prepare_sales(spread(days_of_chunk)).persist()
+        typed = prepare_sales(days_of_chunk).persist()
         bad = typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text")
         bad_days = {str(r[0]) for r in bad.select("partition_date").distinct().collect()}
         if bad_days:

@@ -13,9 +13,12 @@ from saleslake.plans.gold import GOLD_TABLES
 from saleslake.plans.refresh import daily_refresh
 from saleslake.schema import BRONZE_SCHEMA
 from saleslake.sources import jdbc
+from saleslake.plans.sql import read_sql
+from saleslake.streaming.gold import stream_gold_marts
 from saleslake.streaming.landing import stream_land_payloads
 from saleslake.streaming.silver import stream_silver_history
 from tests import brute
+from tests.compare import assert_same_rows
 from tests.test_pipeline import _assert_rows, _silver_expected, brute_items, fresh_lake
 
 
@@ -86,6 +89,19 @@ def test_stream_silver_matches_history_rebuild(spark, tables, file_order):
     assert sorted(r["id"] for r in rejected.collect()) == sorted(s["bronze_id"] for s in sales if not s["date_ok"])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_gold_marts_count_every_sale_once(spark, data_dir, folder):
+    silver = spark.read.parquet(os.path.join(data_dir, folder, "silver_sales.parquet"))
+    src = os.path.join(tempfile.mkdtemp(prefix="silver-stream-"), "sales")
+    lake = fresh_lake(spark, os.path.join(data_dir, folder), seed=False)
+    silver.where("bronze_id % 3 = 2").repartition(3).write.parquet(src)
+    stream_gold_marts(spark, src, lake, files_per_batch=2)
+    silver.where("bronze_id % 3 <> 2").coalesce(1).write.mode("append").parquet(src)
+    for _ in range(2):
+        got = stream_gold_marts(spark, src, lake)
+        assert_same_rows(got, os.path.join(data_dir, folder), read_sql("sales_marts"), False)
+
+
 def test_daily_refresh_and_rerun(spark, tables):
     lake = fresh_lake(spark, tables)
     payloads = jobs.read_input(spark, tables, "api_payloads")
