@@ -175,8 +175,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 4096,
 
 
 def packed_sequences(pieces: DataFrame, max_tokens: int = 4096, pad_id: int = 0) -> DataFrame:
-    """The sequences themselves, from pieces packed with ``keep_ids``: little-endian 32-bit ids, padded to ``max_tokens``."""
+    """The sequences themselves, from pieces packed with ``keep_ids``, as little-endian 32-bit ids.
+
+    They are padded to ``max_tokens``, except those whose length is a power of two.
+    """
     own = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     joined = F.concat_ws("", F.transform(own, lambda p: F.hex(p["ids"])))
     pad = np.array([pad_id], "<u4").tobytes().hex().upper()
-    return pieces.groupBy("sequence_id").agg(F.unhex(F.rpad(joined, 8 * max_tokens, pad)).alias("ids"))
+    size = F.when(F.bit_count(F.sum("length")) == 1, 8 * F.sum("length")).otherwise(8 * max_tokens).cast("int")
+    return pieces.groupBy("sequence_id").agg(F.unhex(F.rpad(joined, size, pad)).alias("ids"))
