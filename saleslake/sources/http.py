@@ -46,13 +46,21 @@ class _SalesApiReader(DataSourceReader):
         try:
             with urllib.request.urlopen(partition.url, timeout=self.timeout) as resp:
                 status = getattr(resp, "status", None) or 200
-                body = resp.read().decode("utf-8", errors="replace")
+                body = self.text(resp.read(), resp.headers)
         except urllib.error.HTTPError as err:
             status = err.code
-            body = err.read().decode("utf-8", errors="replace") if err.fp is not None else None
+            body = self.text(err.read(), err.headers) if err.fp is not None else None
         fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         yield (self.first_id + partition.value, partition.url, fetched, status, body)
 
+    @staticmethod
+    def text(raw, headers):
+        """The body in the response's own charset (UTF-8 if it names none); None, hence invalid, if it doesn't fit."""
+        try:
+            return raw.decode(headers.get_content_charset() or "utf-8")
+        except (LookupError, UnicodeDecodeError):
+            return None
+
 
 class SalesApiDataSource(DataSource):
     """Data source ``sales_api``: options ``urls`` (JSON list), ``timeout`` (s), ``first_id``."""
@@ -83,9 +91,16 @@ def read_api(spark: SparkSession, urls: list[str], timeout: float = 30.0, first_
 def land_responses(
     spark: SparkSession, urls: list[str], lake: storage.Lake, run_date: str | dt.date, timeout: float = 30.0
 ) -> DataFrame:
-    """Fetch every URL once, land the responses under the run date and return them read back."""
+    """Fetch every URL once, land the responses under the run date and return them read back.
+
+    Ids go on after the largest one of the other days, so no two responses share an id.
+    """
     table = lake.path("raw", "api_payloads")
-    responses = read_api(spark, urls, timeout).withColumn("run_date", F.lit(str(run_date)).cast("date"))
+    last = None
+    if storage.path_exists(spark, table):
+        others = storage.read_partitioned(spark, table).where(F.col("run_date") != F.lit(str(run_date)).cast("date"))
+        last = others.agg(F.max("payload_id")).first()[0]
+    responses = read_api(spark, urls, timeout, (last or 0) + 1).withColumn("run_date", F.lit(str(run_date)).cast("date"))
     storage.replace_partitions(responses, table, "run_date")
     landed = storage.read_partitioned(spark, table)
     return landed.where(F.col("run_date") == F.lit(str(run_date)).cast("date")).drop("run_date")

@@ -32,3 +32,15 @@ def test_fetch_and_land(spark):
     landed = land_responses(spark, urls, lake, "2024-07-01")
     valid = {r["url"].rsplit("/", 1)[1]: (r["valid"], r["elements"]) for r in validate_payloads(landed).collect()}
     assert valid == {"p1.json": (True, 2), "p2.json": (True, 1), "bad.json": (False, None)}
+    ids = [r["payload_id"] for day in ("2024-07-02", "2024-07-02") for r in land_responses(spark, urls, lake, day).collect()]
+    assert sorted(ids) == [4, 4, 5, 5, 6, 6]
+
+
+def test_body_that_does_not_fit_its_charset_is_invalid(spark):
+    # Invented bodies: one in UTF-8, one in Latin-1 that doesn't say so.
+    folder = tempfile.mkdtemp(prefix="api-bytes-")
+    for name, charset in (("good.json", "utf-8"), ("bad.json", "latin-1")):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write('["Preço"]'.encode(charset))
+    bodies = [r["body"] for r in read_api(spark, [f"file://{folder}/good.json", f"file://{folder}/bad.json"]).orderBy("payload_id").collect()]
+    assert bodies == ['["Preço"]', None]

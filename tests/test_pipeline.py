@@ -161,6 +161,16 @@ def test_build_silver_geo_day(spark, tables, bronze_rows):
     assert storage.read_snapshot(spark, lake.silver).count() == len(got)
 
 
+def test_build_silver_basic_day(spark, tables, bronze_rows):
+    day = dt.date(2024, 6, 30)
+    lake = fresh_lake(spark, tables, seed=False)
+    got = build_silver(spark, jobs.read_input(spark, tables, "bronze_sales"), lake, day, RUN_TS, geo=False)
+    sales = brute.dedup_first([brute.sale(r) for r in bronze_rows if r["partition_date"] == day], lambda s: s["bronze_id"])
+    geography = {"lat", "lon", "coords_approximate", "region", "distance_km"}
+    assert geography & set(got.columns) == {"lat", "lon"}
+    _assert_rows(got.collect(), _silver_expected(sales), skip=geography)
+
+
 def test_build_silver_fails_on_bad_date_and_keeps_old(spark, tables):
     lake = fresh_lake(spark, tables, seed=False)
     bronze = jobs.read_input(spark, tables, "bronze_sales")
