@@ -19,12 +19,14 @@ import argparse
 import datetime as dt
 
 from saleslake import storage
+from saleslake.operators.partitioning import spread
 from saleslake.plans import gold
 from saleslake.plans.audit import bronze_load_audit
 from saleslake.plans.refresh import daily_refresh
 from saleslake.plans.silver import rebuild_silver_history
 from saleslake.schema import BRONZE_SCHEMA
 from saleslake.session import build_session
+from saleslake.sources.http import land_responses
 
 
 def _now() -> str:
@@ -37,7 +39,9 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
 
     daily = sub.add_parser("daily-refresh", help="land payloads, rebuild silver from the day, rebuild gold")
-    daily.add_argument("--payloads", required=True, help="Parquet table of the run's API responses")
+    source = daily.add_mutually_exclusive_group(required=True)
+    source.add_argument("--payloads", help="Parquet table of the run's API responses")
+    source.add_argument("--urls", nargs="+", help="API addresses to request; each is called once and its response stored")
     daily.add_argument("--lake", required=True)
     daily.add_argument("--run-date", default=dt.date.today().isoformat())
     daily.add_argument("--run-ts", default=None)
@@ -60,7 +64,10 @@ def main(argv: list[str] | None = None) -> None:
     run_ts = getattr(args, "run_ts", None) or _now()
 
     if args.job == "daily-refresh":
-        payloads = spark.read.parquet(args.payloads)
+        if args.urls:
+            payloads = land_responses(spark, args.urls, lake, args.run_date)
+        else:
+            payloads = spread(spark.read.parquet(args.payloads))
         result = daily_refresh(spark, payloads, lake, args.run_date, run_ts, geo=not args.no_geo)
     elif args.job == "refresh-gold":
         result = gold.refresh_gold(spark, storage.read_snapshot(spark, lake.silver), lake, run_ts)
