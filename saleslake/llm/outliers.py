@@ -20,6 +20,8 @@ NAMES = list(MEASURES)
 CHI2_LIMIT = 23.51
 #: Share of a group's documents whose scatter is made as small as possible.
 CORE = 0.75
+#: A group of fewer documents can't tell its outliers from its core, at five documents for each measure.
+LEAST_GROUP = 5 * len(NAMES)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -105,25 +107,46 @@ def outlier_distances(stats: DataFrame, work: Workspace, steps: int = 3) -> Data
     return rows
 
 
+def compared_with(rows: DataFrame, work: Workspace) -> DataFrame:
+    """Repeat ``rows`` for each ``group`` whose shape they help to estimate; ``judged`` marks the one that judges them.
+
+    Rows of a source with fewer than ``LEAST_GROUP`` documents of a language
+    are judged among all documents of that language, and where these are too
+    few, among all documents. Such wider groups are made only where needed.
+    """
+    sources = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
+    sources = work.store(sources.select(F.to_json(F.struct("lang", "source")).alias("own"), F.to_json(F.struct("lang")).alias("language"), "n"))
+    languages = sources.groupBy("language").agg(F.sum("n").alias("n_language"), F.min("n").alias("least_source"))
+    least = languages.agg(F.min("n_language").alias("least_language"))
+    wide = F.when((F.col("n_language") >= LEAST_GROUP) & (F.col("least_source") < LEAST_GROUP), F.col("language"))
+    groups = F.array(F.when(F.col("n") >= LEAST_GROUP, F.col("own")), wide, F.when(F.col("least_language") < LEAST_GROUP, F.lit("all")))
+    groups = work.store(sources.join(languages, "language").crossJoin(F.broadcast(least)).select("own", F.array_compact(groups).alias("groups")))
+    kept = [c for c in rows.columns if c not in ("lang", "source")]
+    joined = rows.withColumn("own", F.to_json(F.struct("lang", "source"))).join(groups, "own")
+    return work.store(joined.select(*kept, F.posexplode("groups").alias("place", "group")).select(*kept, "group", (F.col("place") == 0).alias("judged")))
+
+
 def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, limit: float = CHI2_LIMIT) -> DataFrame:
     """Judge every whole text by its statistics, compared with others of its language and source.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than the share ``max_repeated`` of repeated words. ``kept`` is false for
     these and for robust outliers whose squared distance exceeds ``limit``.
+    Sources with too few documents of a language are compared with the whole
+    language, or with all documents. Fewer than ``LEAST_GROUP`` documents in all
+    have nothing else to be compared with, and may hide outliers.
     Returns ``doc_id``, the counts, ``distance`` (null where the base rules
     fail), ``base_failed`` and ``kept``, one row per document. A null or empty
     text has no words and fails. Null languages and sources are groups of their
     own; repeated rows count each time; no documents give no rows.
     """
     work = Workspace(docs.sparkSession)
-    group = F.to_json(F.struct("lang", "source")).alias("group")  # never null, so that all groups join
-    counts = work.store(text_statistics(docs.select("doc_id", group, "text")))
+    counts = work.store(text_statistics(docs.select("doc_id", "lang", "source", "text")))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     counts = counts.withColumn("base_failed", failed)
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    passed = counts.where(~F.col("base_failed")).select(*shown, "group", *(F.expr(e).alias(n) for n, (e, _) in MEASURES.items()))
-    judged = outlier_distances(passed, work)
+    passed = counts.where(~F.col("base_failed")).select(*shown, "lang", "source", *(F.expr(e).alias(n) for n, (e, _) in MEASURES.items()))
+    judged = outlier_distances(compared_with(passed, work), work).where("judged")
     return judged.select(*shown, "distance", F.lit(False).alias("base_failed"), (F.col("distance") <= limit).alias("kept")).unionAll(
         counts.where("base_failed").select(*shown, F.lit(None).cast("double").alias("distance"), "base_failed", F.lit(False).alias("kept"))
     )
