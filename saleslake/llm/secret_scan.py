@@ -18,6 +18,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: Strings without a break that are long enough to hold a key and mix letters with digits.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: The same for one part of such a string, between the signs that join names in paths and addresses.
+PART = re.compile(r"(?<![A-Za-z0-9+])(?=[A-Za-z+]*[0-9])(?=[0-9+]*[A-Za-z])[A-Za-z0-9+]{16,}")
 #: Digests of the usual lengths (MD5 to SHA-512) and UUIDs: random by nature, but not secret.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})\Z")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z")
@@ -44,14 +46,18 @@ def find_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: floa
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = [(start, end) for start, _, end in spans]
-    for m in CANDIDATE.finditer(text):
+
+    def is_random(m: re.Match) -> bool:
         word = m[0]
         if DIGEST.match(word) or UUID.match(word) or IDENTIFIER.match(word):
-            continue
+            return False
         if any(start < m.end() and m.start() < end for start, end in known):
-            continue
-        if len(word) <= max_chars_per_token * len(encoding.encode_ordinary(word)):
-            spans.append((m.start(), 3, m.end()))
+            return False
+        return len(word) <= max_chars_per_token * len(encoding.encode_ordinary(word))
+
+    for m in CANDIDATE.finditer(text):
+        found = [m] if is_random(m) else filter(is_random, PART.finditer(text, m.start(), m.end()))
+        spans += [(f.start(), 3, f.end()) for f in found]
     return sorted(spans)
 
 
@@ -62,7 +68,9 @@ def scan_secrets(docs: DataFrame, ranks_path: str, max_chars_per_token: float =
     takes many. A string of 16 or more characters that mixes letters and digits
     counts as a secret if it has at most ``max_chars_per_token`` characters per
     token and is no known digest, UUID or readable identifier, nor part of a
-    secret found by its format. Replaces ``text`` by ``n_assign``,
+    secret found by its format. In a longer string that is readable on the
+    whole, such as an address with a key at its end, each part between ``/``,
+    ``=``, ``_`` and ``-`` is judged in the same way. Replaces ``text`` by ``n_assign``,
     ``n_access``, ``n_hex``, ``n_random``, ``base_sha256`` (of the spans found
     by format) and ``spans``, comma-joined ``kind:start:end`` in code points,
     the end exclusive. A null or empty text has no spans. All other columns and
