@@ -37,15 +37,15 @@ class WordTokenizer:
 
     @staticmethod
     def _split(text: str) -> list[str]:
-        """Words between spaces, in lower case where that cannot change how accents combine."""
+        """Words between spaces, in lower case where that changes neither how accents combine nor what is a special token."""
         lower = text.lower()
-        if "Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
+        if "<|" not in text and "Σ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower):
             text = lower
         return text.replace("\n", " ").split(" ")
 
     def _encode_word(self, word: str) -> bytes:
         if word.isascii() and "<|" not in word:
-            return self._pieces.join(PIECES.findall(word))
+            return self._pieces.join(PIECES.findall(word.lower()))
         return self._ask_library(word)
 
     def _ask_library(self, word: str) -> bytes:
