@@ -26,7 +26,7 @@ PATTERNS = {
 CANDIDATE = r"(?<![A-Za-z0-9.+-])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
 PART = "0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Words before a number that tell what it is, in the corpus's languages.
-CUES = r"(?i)(phone|tel|call|mobile|fax|card|konto|account|iban|ssn|passport|carte|tarjeta|karte|appel|llam|ruf)"
+CUES = r"(?i)(phone|konto|account|karte|\b(tel|call|mobile|fax|card|iban|ssn|passport|carte|tarjeta|appel|llam|ruf))"
 #: Where a split part begins and how much of the text before it counts as context.
 CONTEXT = 24
 BLOCK = 256
@@ -104,7 +104,6 @@ FEATURES = {
     "brackets": lambda m, before: F.contains(m, F.lit("(")).cast("int"),
     "dots": lambda m, before: F.contains(m, F.lit(".")).cast("int"),
     "checked": lambda m, before: F.call_function("luhn_check", _digits(m)).cast("int"),
-    "cue": lambda m, before: before.rlike(CUES).cast("int"),
     "money": lambda m, before: before.rlike(r"[$€£]\s?$").cast("int"),
 }
 
@@ -159,13 +158,20 @@ def boost(cells: list[dict], trees: int = 12, rate: float = 0.5) -> list[Split]:
 
 
 def calibrate(model: list[Split], cells: list[dict], precision: float) -> float:
-    """The lowest score above which the share of personal candidates is at least ``precision``; infinite if there is none."""
-    scored = sorted(((sum(t.score(c) for t in model), c["yes"], c["no"]) for c in cells), reverse=True)
-    limit, yes, seen = math.inf, 0, 0
-    for i, (score, y, n) in enumerate(scored):
-        yes, seen = yes + y, seen + y + n
-        if (i + 1 == len(scored) or scored[i + 1][0] < score) and yes >= precision * seen:
-            limit = score
+    """The lowest score down to which each score's share of personal candidates is at least ``precision``; infinite if there is none.
+
+    Each score must reach it by itself, so that many sure candidates can't carry others along.
+    """
+    levels: dict[float, list[int]] = {}
+    for c in cells:
+        level = levels.setdefault(sum(t.score(c) for t in model), [0, 0])
+        level[0] += c["yes"]
+        level[1] += c["yes"] + c["no"]
+    limit = math.inf
+    for score, (yes, seen) in sorted(levels.items(), reverse=True):
+        if yes < precision * seen:
+            break
+        limit = score
     return limit
 
 
@@ -179,17 +185,17 @@ def _has_base_format(match: Column) -> Column:
 
 
 def fit(found: DataFrame, precision: float = 0.9) -> tuple[list[Split], float]:
-    """Boosted trees and threshold, learnt from all ``candidate`` matches.
+    """Boosted trees and threshold, learnt from all ``candidate`` matches that have no base format.
 
-    Candidates in a base format are the examples of personal data, the others
-    the counterexamples. The trees see only how a candidate is written and what
-    stands before it. So other numbers written and introduced like personal
-    ones get a high score. All candidates are counted by their properties; the
-    table of counts has a fixed largest size.
+    Those after a word that introduces personal numbers are the examples, the
+    others the counterexamples. The trees don't see that word, only how a
+    candidate is written and whether it is a price. So they select numbers
+    written like the introduced ones, and only where at least the share
+    ``precision`` of those written alike is introduced. The table of counts has a fixed largest size.
     """
-    one = found.where("candidate IS NOT NULL").select(F.explode("candidate").alias("c"))
-    row = one.select(*(f(F.col("c.match"), F.col("c.before")).alias(n) for n, f in FEATURES.items()), _has_base_format(F.col("c.match")).alias("valid"))
-    counts = row.groupBy(*FEATURES).agg(F.count_if("valid").alias("yes"), F.count_if(~F.col("valid")).alias("no"))
+    one = found.where("candidate IS NOT NULL").select(F.explode("candidate").alias("c")).where(~_has_base_format(F.col("c.match")))
+    row = one.select(*(f(F.col("c.match"), F.col("c.before")).alias(n) for n, f in FEATURES.items()), F.col("c.before").rlike(CUES).alias("introduced"))
+    counts = row.groupBy(*FEATURES).agg(F.count_if("introduced").alias("yes"), F.count_if(~F.col("introduced")).alias("no"))
     cells = [r.asDict() for r in counts.orderBy(*FEATURES).collect()]
     if not sum(c["yes"] for c in cells):
         return [], math.inf
