@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saleslake.llm import byte_bpe, exact_dedup, line_quality, outliers, packing, personal_data, prefix_tokens, secret_scan, shards, simhash
+from saleslake.llm import (
+    byte_bpe, exact_dedup, fill_in_middle, line_quality, minhash, outliers, packing, personal_data, prefix_tokens, secret_scan, shards, simhash, whitening,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,3 +72,18 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written to binary shards in training order: where each sequence lies and what it holds."""
     return shards.write_training_order(_documents(spark, tables_dir), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All usable embeddings on their four largest principal components, with unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def texts_to_fill_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's form for fill-in-the-middle training, as lengths and digests."""
+    return fill_in_middle.fill_in_middle(_documents(spark, tables_dir), digests=True)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return minhash.similar_documents(_documents(spark, tables_dir))
