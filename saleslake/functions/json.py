@@ -1,11 +1,12 @@
 """Strict JSON handling on top of Spark's variant type.
 
 Spark's lenient JSON functions accept single quotes, ``NaN`` and text after the
-first value (``[1,2] xx`` has two elements for ``json_array_length``), and so
-does the strict variant parse once a closing bracket has matched.  The checks
-below therefore put a hash of the text behind it: only if the parser finds the
-hash right after the first value was the text exactly one standard JSON value,
-with optional white space around it.
+first value (``[1,2] xx`` has two elements for ``json_array_length``).  The
+checks below therefore put the text into an object, between a key of its own
+and a second key that holds a hash of the text.  Only if the parser finds
+exactly these two keys was the text one standard JSON value, with optional
+white space around it.  The parser's limits on the length of strings and
+numbers and on nesting are lifted, as no standard response may be refused.
 """
 
 from __future__ import annotations
@@ -21,26 +22,36 @@ def allow_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
-def parse_strict(c: Column) -> Column:
-    """Variant of the text's single JSON value, or NULL if it is not exactly one valid value."""
-    mark = F.xxhash64(c)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark.cast("string"), F.lit("]")))
-    only_one = F.try_variant_get(wrapped, "$[1]", "bigint") == mark
-    return F.when(only_one, F.try_variant_get(wrapped, "$[0]", "variant"))
+# No limit on strings, numbers or nesting beyond what memory holds.
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxNestingDepth": _NO_LIMIT,
+}
 
 
 def array_elements(c: Column) -> Column:
     """``array<variant>`` of the text's elements if it is exactly one JSON array, else NULL.
 
     One variant holds at most 128 MiB.  Here only each element becomes a
-    variant, so an array may be as long as a string can be.
+    variant, so an array may be as long as a string can be.  A number too large
+    for a double becomes infinite.
     """
     mark = F.xxhash64(c)
-    wrapped = F.concat(F.lit('{"items":'), c, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(wrapped, "items array<variant>, mark bigint", strict)
-    alone = (parsed["mark"] == mark) & (F.size(F.json_object_keys(wrapped)) == 2)
-    return F.when(alone, parsed["items"])
+    wrapped = F.concat(F.lit('{"items":'), c, F.lit(',"mark":['), mark.cast("string"), F.lit("]}"))
+    parsed = F.from_json(wrapped, "map<string,array<variant>>", _STRICT)
+    items, marks = F.get(F.map_values(parsed), F.lit(0)), F.get(F.map_values(parsed), F.lit(1))
+    alone = (F.size(parsed) == 2) & (F.get(F.map_keys(parsed), F.lit(0)) == "items")
+    return F.when(alone & (F.try_variant_get(F.get(marks, F.lit(0)), "$", "bigint") == mark), items)
+
+
+def parse_strict(c: Column) -> Column:
+    """Variant of the text's single JSON value, or NULL if it is not exactly one valid value."""
+    items = array_elements(F.concat(F.lit("["), c, F.lit("]")))
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
 def is_object(v: Column) -> Column:

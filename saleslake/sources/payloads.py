@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from saleslake import storage
 from saleslake.functions.json import allow_duplicate_keys, array_elements, parse_strict
 from saleslake.operators.partitioning import broadcast_if_small
 
@@ -68,11 +69,10 @@ def landed_payloads(payloads: DataFrame, checked: DataFrame | None = None) -> Da
     ids are few enough to broadcast.
     """
     checked = checked if checked is not None else with_validity(payloads)
-    winners = (
+    winners = storage.materialize(
         checked.where("valid")
         .groupBy("url")
         .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
-        .persist()
     )
     # One id per url: broadcast when the counted number of urls allows, so the
     # bodies are filtered where they are read instead of being shuffled.

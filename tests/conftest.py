@@ -12,6 +12,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("saleslake-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -23,7 +23,11 @@ def payloads(spark, bodies):
     ("body", "elements"),
     [
         (' [1, null, {"a": 1, "a": 2}] \n', 3),
+        ('["' + "x" * 21_000_000 + '"]', 1),
+        ("[" * 1100 + "]" * 1100, 1),
+        ("[1, " + "9" * 1200 + "]", 2),
         ("[1]]", None),
+        ('[1],"mark":[5]', None),
         ("[1]] trailing", None),
         ('[{"a":1}]]x', None),
         ('[1],"mark":5', None),
@@ -56,6 +60,14 @@ def test_documents_with_trailing_text_have_no_fields(spark):
     assert [r["a"] for r in rows] == ["1", None, None, None, "1"]
 
 
+def test_fields_beyond_the_usual_parser_limits_are_read(spark):
+    allow_duplicate_keys(spark)
+    text = '{"a":"' + "x" * 21_000_000 + '","b":' + "[" * 1100 + "]" * 1100 + "}"
+    doc = parse_strict(F.col("data"))
+    row = spark.createDataFrame([(text,)], "data string").select(F.length(field_text(doc, "a")).alias("a")).first()
+    assert row["a"] == 21_000_000
+
+
 def test_title_case_is_stable_for_letters_with_two_capitals(spark):
     row = spark.createDataFrame([("ßa ﬁm",)], "t string").select(clean_text(F.col("t")).alias("once")).select("once", clean_text(F.col("once")).alias("twice")).first()
     assert row["once"] == row["twice"] == "Ssa Fim"
