@@ -56,7 +56,7 @@ def parse_strict(c: Column) -> Column:
 
 def is_object(v: Column) -> Column:
     """True when the variant is a JSON object (empty objects included)."""
-    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
+    return F.coalesce(object_fields(v).isNotNull(), F.lit(False))
 
 
 def field_text(v: Column, key: str) -> Column:
@@ -68,3 +68,13 @@ def field_text(v: Column, key: str) -> Column:
     """
     path = "$['" + key.replace("'", "\\'") + "']"
     return F.try_variant_get(v, path, "string")
+
+
+def object_fields(v: Column) -> Column:
+    """``map<string,variant>`` of a JSON object's fields; NULL for any other value."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
+def is_nested(text: Column) -> Column:
+    """True for the compact JSON text of an object that has fields."""
+    return text.startswith("{") & (text != "{}")

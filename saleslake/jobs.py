@@ -28,6 +28,7 @@ from saleslake.plans.silver import (
     backfill_silver_by_day as backfill,
     bronze_day,
     build_silver,
+    further_values,
     prepare_sales,
     rebuild_silver_history as rebuild,
     upsert_silver_by_day as upsert,
@@ -186,6 +187,17 @@ def build_silver_basic(
     return build_silver(spark, bronze, lake_for(spark, tables_dir), run_date, run_ts, geo=False)
 
 
+def build_silver_all_fields(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date: str | dt.date = DEFAULT_SILVER_DATE,
+    run_ts: str | dt.datetime = DEFAULT_RUN_TS,
+) -> DataFrame:
+    """Replace silver with one bronze day, every field a column; returns the values beyond the known fields."""
+    bronze = read_input(spark, tables_dir, "bronze_sales")
+    return further_values(build_silver(spark, bronze, lake_for(spark, tables_dir), run_date, run_ts, all_fields=True))
+
+
 def rebuild_silver_history(
     spark: SparkSession, tables_dir: str, run_ts: str | dt.datetime = DEFAULT_RUN_TS
 ) -> DataFrame:

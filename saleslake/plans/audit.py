@@ -10,7 +10,7 @@ from saleslake.functions.dates import date_ok
 from saleslake.functions.json import allow_duplicate_keys, array_elements, field_text, is_object, parse_strict
 from saleslake.functions.text import strip_text
 from saleslake.operators.cleaning import dedup_keep_first
-from saleslake.schema import SALE_FIELDS, SALE_KEY
+from saleslake.schema import NUMERIC_FIELDS, SALE_FIELDS, SALE_KEY
 
 
 def bronze_load_audit(bronze: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def trace_sales(typed: DataFrame) -> DataFrame:
     ``differs`` tells whether any of ``SALE_DETAILS`` is not the kept row's
     value.  Details travel as a 32-byte digest.
     """
-    exact = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SALE_DETAILS]
+    plain = lambda c: F.col(c) + F.lit(0.0) if c in NUMERIC_FIELDS else F.col(c)  # -0 is 0
+    exact = [F.coalesce(plain(c).cast("string"), F.lit("")) for c in SALE_DETAILS]
     known = [F.col(c).isNotNull().cast("string") for c in SALE_DETAILS]
     details = F.unhex(F.sha2(F.to_json(F.array(*known, *exact)), 256))
     rows = typed.select("id", "partition_date", "date_ok", *SALE_KEY, details.alias("details"))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from saleslake import storage
@@ -20,30 +21,62 @@ from saleslake.operators.cleaning import assert_dates_ok, dedup_keep_first, merg
 from saleslake.operators.geo import enrich_geography
 from saleslake.plans.gold import DEFAULT_RUN_TS, ts_literal
 from saleslake.schema import SALE_KEY, SILVER_BASIC_COLUMNS, SILVER_GEO_COLUMNS, SILVER_SCHEMA
-from saleslake.sources.documents import flatten_documents
+from saleslake.sources.documents import field_value, flatten_documents, further_paths
 
 DEFAULT_SILVER_DATE = "2024-06-30"
 
 
-def prepare_sales(bronze: DataFrame) -> DataFrame:
+def prepare_sales(bronze: DataFrame, further: bool = False) -> DataFrame:
     """Flatten and type bronze documents: cleaned texts, doubles, the date and its check.
 
-    Keeps ``id`` and ``partition_date``, and adds ``date_text`` and ``date_ok``.
+    Keeps ``id`` and ``partition_date``, and adds ``date_text`` and ``date_ok``;
+    with ``further`` also what the documents hold beyond the known fields.
     """
-    return type_sales(flatten_documents(bronze))
+    return type_sales(flatten_documents(bronze, further=further))
 
 
-def to_silver(typed: DataFrame, run_ts: str | dt.datetime, geo: bool = True) -> DataFrame:
-    """Final silver columns from typed rows: lineage, then geography when ``geo``."""
+def to_silver(typed: DataFrame, run_ts: str | dt.datetime, geo: bool = True, more: Sequence[Column] = ()) -> DataFrame:
+    """Final silver columns from typed rows: lineage, then geography when ``geo``, then any ``more``."""
     rows = typed.withColumns({"bronze_id": F.col("id"), "processed_at": ts_literal(run_ts)})
     if geo:
-        return enrich_geography(rows).select(*SILVER_GEO_COLUMNS)
-    return rows.select(*SILVER_BASIC_COLUMNS)
+        return enrich_geography(rows).select(*SILVER_GEO_COLUMNS, *more)
+    return rows.select(*SILVER_BASIC_COLUMNS, *more)
 
 
-def silver_of_day(typed_day: DataFrame, run_ts: str | dt.datetime, geo: bool = True) -> DataFrame:
+def silver_of_day(typed_day: DataFrame, run_ts: str | dt.datetime, geo: bool = True, more: Sequence[Column] = ()) -> DataFrame:
     """Silver rows of one load day: the earliest-arrived row per sale key, then enriched."""
-    return to_silver(dedup_keep_first(typed_day, SALE_KEY, ("id",)), run_ts, geo)
+    return to_silver(dedup_keep_first(typed_day, SALE_KEY, ("id",)), run_ts, geo, more)
+
+
+#: Key of the column metadata that names the field path a further column holds.
+FIELD = "field"
+
+
+def further_columns(typed: DataFrame) -> list[Column]:
+    """One column for each field path in ``further``, named by it; values are JSON text.
+
+    A path that differs from an earlier column at most in case gets a number
+    behind it, as column names are matched without case.  The column's
+    metadata always has the exact path.
+    """
+    taken, columns = {c.lower() for c in SILVER_GEO_COLUMNS}, []
+    for row in further_paths(typed).orderBy("field").collect():  # one row for each column of the new table
+        base = name = row["field"] or "field"
+        number = 2
+        while name.lower() in taken:
+            name, number = f"{base}_{number}", number + 1
+        taken.add(name.lower())
+        columns.append(field_value(F.col("further"), row["keys"]).alias(name, metadata={FIELD: row["field"]}))
+    return columns
+
+
+def further_values(silver: DataFrame) -> DataFrame:
+    """The further columns of a stored silver table in long form: ``bronze_id, field, value`` for each value present."""
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    pairs = [F.struct(F.lit(f.metadata[FIELD]).alias("field"), quoted(f.name).alias("value")) for f in silver.schema.fields if FIELD in f.metadata]
+    if not pairs:
+        return silver.select("bronze_id", F.lit("").alias("field"), F.lit("").alias("value")).where("false")
+    return silver.select("bronze_id", F.explode(F.array(*pairs)).alias("one")).select("bronze_id", "one.field", "one.value").where("value IS NOT NULL")
 
 
 def bronze_day(bronze: DataFrame, run_date: str | dt.date) -> DataFrame:
@@ -58,21 +91,25 @@ def build_silver(
     run_date: str | dt.date = DEFAULT_SILVER_DATE,
     run_ts: str | dt.datetime = DEFAULT_RUN_TS,
     geo: bool = True,
+    all_fields: bool = False,
 ) -> DataFrame:
     """Rebuild silver from the ``run_date`` partition of bronze and return the new table.
 
+    With ``all_fields`` the table also gets a column for each field that the
+    day's documents hold beyond the known ones.
+
     A malformed purchase date fails the job before anything is written.  A day
     without bronze rows writes nothing, keeps the old silver and returns no
     rows.  Otherwise the whole silver table is replaced by one new snapshot,
     and the build is recorded in the ``silver_builds`` audit table with the
     row count observed during the write.
     """
-    typed = prepare_sales(bronze_day(bronze, run_date)).persist()
+    typed = prepare_sales(bronze_day(bronze, run_date), further=all_fields).persist()
     try:
         counts = typed.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("date_ok")).alias("bad")).first()
         if counts["bad"]:
             assert_dates_ok(typed)
-        silver = silver_of_day(typed, run_ts, geo)
+        silver = silver_of_day(typed, run_ts, geo, further_columns(typed) if all_fields else ())
         if counts["rows"] == 0:
             return spark.createDataFrame([], silver.schema)
         written = Observation("silver_rows")
