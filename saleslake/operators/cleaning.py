@@ -11,6 +11,7 @@ from saleslake.functions.numeric import to_number
 from saleslake.functions.text import clean_text
 from saleslake.operators.partitioning import broadcast_if_small
 from saleslake.schema import NUMERIC_FIELDS, SALE_KEY, TEXT_FIELDS
+from saleslake.storage import materialize
 
 
 def clean_texts(df: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> DataFrame:
@@ -94,7 +95,7 @@ def merge_newest(
         (F.col("_in_day") == F.col("_st_day")) & (F.col("_in_id") <= F.col("_st_id"))
     )
     # At most one row per arriving key, and read twice below.
-    decided = matched.select(incoming_wins.alias("_wins"), "_st_id", "_in_id").persist()
+    decided = materialize(matched.select(incoming_wins.alias("_wins"), "_st_id", "_in_id"))
     stored_out = broadcast_if_small(decided.where("_wins").select(F.col("_st_id").alias(row_id)), n_in)
     incoming_out = broadcast_if_small(decided.where(~F.col("_wins")).select(F.col("_in_id").alias(row_id)), n_in)
     kept = stored.join(stored_out, row_id, "left_anti")

@@ -232,6 +232,16 @@ def _failed_schema():
     return T.StructType([T.StructField("run_date", T.DateType()), T.StructField("bad_dates", T.LongType())])
 
 
+#: Parts that the sales of one purchase month are split into.  A stored table keeps the number it was begun with.
+PARTS_PER_MONTH = 4
+
+
+def sale_part() -> Column:
+    """The part of a table that a sale belongs to: its purchase month and a hash of its key."""
+    month = F.coalesce(F.date_format("purchase_date", "yyyy-MM"), F.lit("none"))
+    return F.concat_ws("-", month, F.pmod(F.xxhash64(*SALE_KEY), F.lit(PARTS_PER_MONTH)))
+
+
 def upsert_silver_by_day(
     spark: SparkSession,
     bronze: DataFrame,
@@ -251,6 +261,8 @@ def upsert_silver_by_day(
     recorded after its commit; a restart merges only unrecorded days, and
     replaying a recorded day would give the same rows.  ``days_per_commit``
     days share one commit with the same result as merging them one by one.
+    The table is split by sale key, and a commit rewrites only the parts that
+    its keys fall in; most sales of a day were bought shortly before it.
     When a merged day has been landed again, its old rows may have replaced
     older days' rows, so all days present in bronze are merged anew in one
     commit; stored rows of days that bronze no longer holds stay.
@@ -278,15 +290,19 @@ def upsert_silver_by_day(
         incoming = enrich_geography(
             typed.where("date_ok").withColumns({"bronze_id": F.col("id"), "processed_at": stamp})
         ).select(*SILVER_GEO_COLUMNS, F.col("partition_date").alias("load_day"))
-        stored = storage.read_snapshot(spark, target, stored_schema)
+        newest = dedup_keep_first(incoming, SALE_KEY, (F.col("load_day").desc(), "bronze_id")).withColumn("part", sale_part())
+        newest = newest.repartition("part").persist()
+        parts = {r["part"] for r in newest.select("part").distinct().collect()}
+        if landed_again:
+            parts |= set(storage.current_parts(spark, target))
+        stored = storage.read_parts(spark, target, stored_schema, sorted(parts)).withColumn("part", sale_part())
         if landed_again:
             stored = stored.where(~F.col("load_day").isin([F.lit(d).cast("date") for d in chunk]))
-        newest = dedup_keep_first(incoming, SALE_KEY, (F.col("load_day").desc(), "bronze_id")).persist()
-        storage.publish(merge_newest(stored, newest), target)
+        storage.replace_parts(merge_newest(stored, newest), target, sorted(parts))
         newest.unpersist()
         for d in chunk:
             record_load(spark, merged_log, d, loads[d])
         typed.unpersist()
 
-    return storage.read_snapshot(spark, target, stored_schema).select(*SILVER_GEO_COLUMNS)
+    return storage.read_parts(spark, target, stored_schema).select(*SILVER_GEO_COLUMNS)
 

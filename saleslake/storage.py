@@ -12,6 +12,10 @@ from operations that are atomic on Hadoop-compatible file systems:
   empty marker ``<table>/_commits/<version>`` is created.  Readers take the
   newest marked version, so they see either the old or the new table in full,
   never a partial one.  Older versions are left in place for a retention job.
+* **Tables in parts** (silver kept by upserts): a snapshot table whose versions
+  hold only the parts that a write replaced.  A manifest beside each version
+  names the version that every part's current files lie in, so a small change
+  rewrites little and readers still see all of it or nothing.
 """
 
 from __future__ import annotations
@@ -225,6 +229,37 @@ def read_snapshot(spark: SparkSession, table: str, schema: T.StructType | None =
     return spark.read.parquet(f"{table}/_v/{version}")
 
 
+def current_parts(spark: SparkSession, table: str) -> dict[str, str]:
+    """For each part of a table in parts, the version that holds its current files."""
+    version = current_version(spark, table)
+    if version is None:
+        return {}
+    rows = spark.read.schema("part string, version string").parquet(f"{table}/_parts/{version}").collect()
+    return {r["part"]: r["version"] for r in rows}
+
+
+def replace_parts(df: DataFrame, table: str, parts: list[str]) -> None:
+    """Replace the named ``parts`` of a table by the rows of ``df``, whose column ``part`` tells where each belongs.
+
+    A named part without rows disappears.  All other parts keep their files.
+    """
+    spark, version = df.sparkSession, new_version()
+    kept = {p: v for p, v in current_parts(spark, table).items() if p not in parts}
+    folder = f"{table}/_v/{version}"
+    df.write.mode("errorifexists").partitionBy("part").parquet(folder)
+    written = [n.removeprefix("part=") for n in list_names(spark, folder) if n.startswith("part=")]
+    manifest = spark.createDataFrame([*kept.items(), *((p, version) for p in written)], "part string, version string")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{table}/_parts/{version}")
+    commit_versions(spark, {table: version})
+
+
+def read_parts(spark: SparkSession, table: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
+    """The current rows of a table in parts, or of the named ``parts`` only; empty if there are none."""
+    current = current_parts(spark, table)
+    folders = [f"{table}/_v/{v}/part={p}" for p, v in sorted(current.items()) if parts is None or p in parts]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python code."""
     return path[len("file:") :] if path.startswith("file:") else path
