@@ -22,6 +22,7 @@ from saleslake.operators.geo import add_distance, lookup_region as add_region, r
 from saleslake.plans import analytics, gold
 from saleslake.plans.audit import bronze_load_audit as audit_bronze, quarantine_report as report_quarantine, removable_snapshots, trace_sales
 from saleslake.plans.gold import DEFAULT_RUN_TS
+from saleslake.plans.history import backfill_gold_by_day as backfill_gold
 from saleslake.plans.landing import DEFAULT_LAND_DATE
 from saleslake.plans.silver import (
     DEFAULT_SILVER_DATE,
@@ -213,6 +214,14 @@ def backfill_silver_by_day(
     return rows
 
 
+def backfill_gold_by_day(
+    spark: SparkSession, tables_dir: str, run_ts: str | dt.datetime = DEFAULT_RUN_TS
+) -> DataFrame:
+    """The gold tables of every load day, kept per day; returns the dashboard of each."""
+    dashboards, _failed = backfill_gold(spark, read_input(spark, tables_dir, "bronze_sales"), lake_for(spark, tables_dir), run_ts)
+    return dashboards
+
+
 def upsert_silver_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver maintained by merging each bronze day by sale key, newer days winning."""
     return upsert(spark, read_input(spark, tables_dir, "bronze_sales"), lake_for(spark, tables_dir))

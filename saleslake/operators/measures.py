@@ -1,6 +1,7 @@
 """Measures over aggregated groups: totals, ranks, shares, tiers and top-k.
 
-None of these moves all groups into one task.  Table-wide values (the revenue
+Each works on a whole table or, with ``by``, separately within the rows that
+share those columns, such as a load day.  None of these moves all groups into one task.  Table-wide values (the revenue
 base of a share, the range of the tiers) are scalar subqueries that Spark
 computes once and hands to every task as a literal; the average rank is
 computed per value range and offset by the ranges before it.
@@ -22,6 +23,18 @@ def total(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
+def with_overall(df: DataFrame, by: Sequence[str], **measures: Column) -> DataFrame:
+    """Add measures taken over all rows that share the ``by`` columns (which must not be NULL)."""
+    return df.join(df.groupBy(*by).agg(*(c.alias(name) for name, c in measures.items())), list(by))
+
+
+def average_rank_within(df: DataFrame, value: str, by: Sequence[str], out: str = "rank") -> DataFrame:
+    """``average_rank`` within each ``by``; for few rows each, as one task ranks all of them."""
+    position = F.rank().over(Window.partitionBy(*by).orderBy(F.col(value).desc()))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*by, value))
+    return df.withColumn(out, position + (ties - 1) / 2.0)
+
+
 def average_rank(df: DataFrame, value: str, out: str = "rank", buckets: int | None = None) -> DataFrame:
     """Add the descending rank of ``value`` as a double; ties share their mean position.
 
@@ -82,14 +95,17 @@ def average_rank(df: DataFrame, value: str, out: str = "rank", buckets: int | No
     return df.join(ranks, value)
 
 
-def share_of_total(df: DataFrame, value: str, out: str = "share", digits: int = 2) -> DataFrame:
+def share_of_total(df: DataFrame, value: str, out: str = "share", digits: int = 2, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's percentage of the column total, rounded half to even; NULL if the total is 0."""
-    base = df.select(F.sum(value)).scalar()
-    return df.withColumn(out, round_half_even(F.try_divide(F.col(value), base) * 100, digits))
+    if by:
+        df, base = with_overall(df, by, _total=F.sum(value)), F.col("_total")
+    else:
+        base = df.select(F.sum(value)).scalar()
+    return df.withColumn(out, round_half_even(F.try_divide(F.col(value), base) * 100, digits)).drop("_total")
 
 
 def equal_width_tiers(
-    df: DataFrame, value: str, out: str = "tier", labels: Sequence[str] = TIER_LABELS
+    df: DataFrame, value: str, out: str = "tier", labels: Sequence[str] = TIER_LABELS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Label rows by three equal-width, right-closed bins over [min, max] of ``value``.
 
@@ -99,7 +115,11 @@ def equal_width_tiers(
     equal-count.
     """
     low, mid, high = labels
-    span = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    ends = F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))
+    if by:
+        df, span = with_overall(df, by, _span=ends), F.col("_span")
+    else:
+        span = df.select(ends).scalar()
     lo, hi = span.getField("lo"), span.getField("hi")
     step = (hi - lo) / 3
     x = F.col(value)
@@ -109,15 +129,18 @@ def equal_width_tiers(
         .when(x <= lo + 2 * step, F.lit(mid))
         .otherwise(F.lit(high))
     )
-    return df.withColumn(out, tier)
+    return df.withColumn(out, tier).drop("_span")
 
 
-def top_k(df: DataFrame, value: str, key: str, k: int) -> DataFrame:
+def top_k(df: DataFrame, value: str, key: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The k rows with the largest ``value``, ties broken by ``key`` ascending.
 
-    Planned as a take-ordered: each partition keeps its own k best rows and
-    only those are merged.
+    Planned as a take-ordered (or a window group limit): each partition keeps
+    its own k best rows and only those are merged.
     """
+    if by:
+        best_first = Window.partitionBy(*by).orderBy(F.col(value).desc(), F.col(key).asc())
+        return df.withColumn("_place", F.row_number().over(best_first)).where(F.col("_place") <= k).drop("_place")
     return df.orderBy(F.col(value).desc(), F.col(key).asc()).limit(k)
 
 

@@ -6,11 +6,16 @@ needs it, a rank, share, tier or top-k over the already aggregated groups.
 Measures follow one convention throughout: revenue is the sum of non-null
 prices (0 when none), counts are counts of non-null prices, means skip NULL,
 and rounding is NumPy's half-to-even on the scaled double.
+
+With ``by``, the columns it names lead every table, and cutoffs, ranks, shares
+and tiers hold within each of their values: one pass then builds the tables of
+many load days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -19,7 +24,7 @@ from saleslake.functions.dates import month_key
 from saleslake.functions.numeric import round_half_even
 from saleslake.functions.geo import in_box
 from saleslake.operators.geo import in_box_rows
-from saleslake.operators.measures import average_rank, equal_width_tiers, share_of_total, sort_desc, top_k, total
+from saleslake.operators.measures import average_rank, average_rank_within, equal_width_tiers, share_of_total, sort_desc, top_k, total, with_overall
 from saleslake.operators.periods import cutoff_date, period_sums, with_growth
 
 DEFAULT_RUN_TS = "2024-07-01 06:00:00"
@@ -81,8 +86,9 @@ def geo_groups(silver: DataFrame) -> DataFrame:
 # Finishing steps: raw group measures to the published columns.
 
 
-def finish_category(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+def finish_category(g: DataFrame, run_ts: str | dt.datetime, by: Sequence[str] = ()) -> DataFrame:
     return g.select(
+        *by,
         "category",
         round_half_even(F.col("total_sales")).alias("total_sales"),
         round_half_even(F.col("avg_price")).alias("avg_price"),
@@ -92,8 +98,9 @@ def finish_category(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
     )
 
 
-def finish_state(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+def finish_state(g: DataFrame, run_ts: str | dt.datetime, by: Sequence[str] = ()) -> DataFrame:
     return g.select(
+        *by,
         "state",
         round_half_even(F.col("total_sales")).alias("total_sales"),
         "sales_count",
@@ -103,8 +110,9 @@ def finish_state(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
     )
 
 
-def finish_monthly(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+def finish_monthly(g: DataFrame, run_ts: str | dt.datetime, by: Sequence[str] = ()) -> DataFrame:
     return g.select(
+        *by,
         "year_month",
         round_half_even(F.col("total_sales")).alias("total_sales"),
         "sales_count",
@@ -113,17 +121,18 @@ def finish_monthly(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
     )
 
 
-def finish_top_products(g: DataFrame, run_ts: str | dt.datetime, k: int = 20) -> DataFrame:
+def finish_top_products(g: DataFrame, run_ts: str | dt.datetime, k: int = 20, by: Sequence[str] = ()) -> DataFrame:
     rounded = g.select(
+        *by,
         "product",
         round_half_even(F.col("total_sales")).alias("total_sales"),
         "sales_count",
         round_half_even(F.col("avg_rating")).alias("avg_rating"),
     )
-    return top_k(rounded, "total_sales", "product", k).withColumn("updated_at", ts_literal(run_ts))
+    return top_k(rounded, "total_sales", "product", k, by).withColumn("updated_at", ts_literal(run_ts))
 
 
-def finish_geo(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+def finish_geo(g: DataFrame, run_ts: str | dt.datetime, by: Sequence[str] = ()) -> DataFrame:
     four = {
         "total_sales": "geo_total_sales",
         "avg_ticket": "geo_avg_ticket",
@@ -134,16 +143,18 @@ def finish_geo(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
         "avg_distance_km": "geo_avg_distance_km",
     }
     rounded = g.where(F.col("geo_rows") > 0).select(
+        *by,
         "state",
         "region",
         *[round_half_even(F.col(src), 4).alias(out) for out, src in four.items()],
         F.col("geo_sales_count").alias("sales_count"),
         ts_literal(run_ts).alias("updated_at"),
     )
-    ranked = equal_width_tiers(
-        average_rank(storage.materialize(rounded), "total_sales", "sales_rank"), "total_sales", "performance_tier"
-    )
+    rounded = storage.materialize(rounded)
+    ranked = average_rank_within(rounded, "total_sales", by, "sales_rank") if by else average_rank(rounded, "total_sales", "sales_rank")
+    ranked = equal_width_tiers(ranked, "total_sales", "performance_tier", by=by)
     return ranked.select(
+        *by,
         "state",
         "region",
         "total_sales",
@@ -160,9 +171,10 @@ def finish_geo(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
     )
 
 
-def finish_top_states(g: DataFrame, run_ts: str | dt.datetime, k: int = 10) -> DataFrame:
+def finish_top_states(g: DataFrame, run_ts: str | dt.datetime, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     rounded = storage.materialize(
         g.select(
+            *by,
             "state",
             round_half_even(F.col("total_sales")).alias("total_sales"),
             F.col("sales_count").alias("order_count"),
@@ -171,8 +183,9 @@ def finish_top_states(g: DataFrame, run_ts: str | dt.datetime, k: int = 10) -> D
             round_half_even(F.col("avg_freight")).alias("avg_freight"),
         )
     )
-    shared = share_of_total(rounded, "total_sales", "sales_share")
-    return top_k(shared, "total_sales", "state", k).select(
+    shared = share_of_total(rounded, "total_sales", "sales_share", by=by)
+    return top_k(shared, "total_sales", "state", k, by).select(
+        *by,
         "state",
         "total_sales",
         "order_count",
@@ -184,9 +197,10 @@ def finish_top_states(g: DataFrame, run_ts: str | dt.datetime, k: int = 10) -> D
     )
 
 
-def finish_categories(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
+def finish_categories(g: DataFrame, run_ts: str | dt.datetime, by: Sequence[str] = ()) -> DataFrame:
     rounded = storage.materialize(
         g.select(
+            *by,
             "category",
             round_half_even(F.col("total_sales")).alias("total_sales"),
             F.col("sales_count").alias("order_count"),
@@ -194,8 +208,9 @@ def finish_categories(g: DataFrame, run_ts: str | dt.datetime) -> DataFrame:
             round_half_even(F.col("avg_rating")).alias("avg_rating"),
         )
     )
-    shared = share_of_total(rounded, "total_sales", "sales_share")
+    shared = share_of_total(rounded, "total_sales", "sales_share", by=by)
     return sort_desc(shared, "total_sales", "category").select(
+        *by,
         "category",
         "total_sales",
         "order_count",
@@ -237,7 +252,7 @@ def mart_geo(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> D
 
 
 def kpi_dashboard(
-    silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS, days: int = 30
+    silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS, days: int = 30, by: Sequence[str] = ()
 ) -> DataFrame:
     """One unrounded row of dashboard figures, with growth of the last ``days`` against all earlier sales.
 
@@ -246,8 +261,11 @@ def kpi_dashboard(
     empty silver gives no row.
     """
     d = F.col("purchase_date")
-    cutoff = cutoff_date(silver, days)
-    row = silver.agg(
+    if by:
+        silver, cutoff = with_overall(silver, by, _cutoff=F.date_sub(F.max(d), days)), F.col("_cutoff")
+    else:
+        cutoff = cutoff_date(silver, days)
+    row = silver.groupBy(*by).agg(
         total("price").alias("total_sales"),
         F.count(F.lit(1)).alias("total_orders"),
         F.avg("price").alias("avg_ticket"),
@@ -263,6 +281,7 @@ def kpi_dashboard(
     ).where(F.col("total_orders") > 0)
     row = with_growth(row, "sales_growth_30d", "orders_growth_30d")
     return row.select(
+        *by,
         "total_sales",
         "total_orders",
         "avg_ticket",
@@ -310,7 +329,7 @@ def _set_id(members: list[str], columns: list[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in members)
 
 
-def gold_aggregates_plan(silver: DataFrame, sets: list[str] | None = None) -> DataFrame:
+def gold_aggregates_plan(silver: DataFrame, sets: list[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Raw measures of the grouped gold tables from one pass over silver.
 
     Grouping sets (by default category, state, month, product and
@@ -323,6 +342,7 @@ def gold_aggregates_plan(silver: DataFrame, sets: list[str] | None = None) -> Da
     geo = "geo" in wanted
     columns = _SET_COLUMNS if geo else [c for c in _SET_COLUMNS if c != "region"]
     rows = silver.select(
+        *by,
         *[c for c in columns if c != "year_month"],
         month_key(F.col("purchase_date")).alias("year_month"),
         "price",
@@ -331,15 +351,16 @@ def gold_aggregates_plan(silver: DataFrame, sets: list[str] | None = None) -> Da
         *(["lat", "lon", "distance_km", in_box(F.col("lat"), F.col("lon")).alias("_in_box")] if geo else []),
     )
     measures = sales_measures() + (geo_measures(F.col("_in_box")) if geo else [])
-    agg = rows.groupingSets([_SETS[n] for n in wanted], *columns).agg(F.grouping_id().alias("_set"), *measures)
+    # Grouped in every set, the ``by`` columns add no bits to the grouping id.
+    agg = rows.groupingSets([[*by, *_SETS[n]] for n in wanted], *by, *columns).agg(F.grouping_id().alias("_set"), *measures)
     if not geo:
         agg = agg.withColumn("region", F.lit(None).cast("string"))
     return agg
 
 
-def gold_aggregates(silver: DataFrame, sets: list[str] | None = None) -> DataFrame:
+def gold_aggregates(silver: DataFrame, sets: list[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
     """``gold_aggregates_plan`` checkpointed, because every grouped table reads its own slice of it."""
-    return storage.materialize(gold_aggregates_plan(silver, sets))
+    return storage.materialize(gold_aggregates_plan(silver, sets, by))
 
 
 def _slice(shared: DataFrame, name: str, columns: list[str]) -> DataFrame:
@@ -352,7 +373,11 @@ def _slice(shared: DataFrame, name: str, columns: list[str]) -> DataFrame:
 
 
 def build_gold(
-    silver: DataFrame, names: list[str], run_ts: str | dt.datetime = DEFAULT_RUN_TS, shared: DataFrame | None = None
+    silver: DataFrame,
+    names: list[str],
+    run_ts: str | dt.datetime = DEFAULT_RUN_TS,
+    shared: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """The named gold tables, with all grouped ones finished from one shared aggregation.
 
@@ -369,21 +394,21 @@ def build_gold(
     }
     sets = [s for s in _SETS if any(needs.get(n) == s for n in names)]
     if sets and shared is None:
-        shared = gold_aggregates(silver, sets)
+        shared = gold_aggregates(silver, sets, by)
     columns = _SET_COLUMNS if "geo" in sets else [c for c in _SET_COLUMNS if c != "region"]
 
     def part(name: str) -> DataFrame:
         return _slice(shared, name, columns)
 
     finishers = {
-        "mart_category": lambda: finish_category(part("category"), run_ts),
-        "mart_state": lambda: finish_state(part("state"), run_ts),
-        "mart_monthly": lambda: finish_monthly(part("month"), run_ts),
-        "mart_top_products": lambda: finish_top_products(part("product"), run_ts),
-        "mart_geo": lambda: finish_geo(part("geo"), run_ts),
-        "kpi_dashboard": lambda: kpi_dashboard(silver, run_ts),
-        "kpi_top_states": lambda: finish_top_states(part("state"), run_ts),
-        "kpi_categories": lambda: finish_categories(part("category"), run_ts),
+        "mart_category": lambda: finish_category(part("category"), run_ts, by=by),
+        "mart_state": lambda: finish_state(part("state"), run_ts, by=by),
+        "mart_monthly": lambda: finish_monthly(part("month"), run_ts, by=by),
+        "mart_top_products": lambda: finish_top_products(part("product"), run_ts, by=by),
+        "mart_geo": lambda: finish_geo(part("geo"), run_ts, by=by),
+        "kpi_dashboard": lambda: kpi_dashboard(silver, run_ts, by=by),
+        "kpi_top_states": lambda: finish_top_states(part("state"), run_ts, by=by),
+        "kpi_categories": lambda: finish_categories(part("category"), run_ts, by=by),
     }
     return {n: finishers[n]() for n in names}
 
