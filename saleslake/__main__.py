@@ -22,11 +22,10 @@ from saleslake import storage
 from saleslake.operators.partitioning import spread
 from saleslake.plans import gold
 from saleslake.plans.audit import bronze_load_audit
-from saleslake.plans.refresh import daily_refresh
+from saleslake.plans.refresh import daily_refresh, refresh_from_api
 from saleslake.plans.silver import rebuild_silver_history
 from saleslake.schema import BRONZE_SCHEMA
 from saleslake.session import build_session
-from saleslake.sources.http import land_responses
 
 
 def _now() -> str:
@@ -41,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     daily = sub.add_parser("daily-refresh", help="land payloads, rebuild silver from the day, rebuild gold")
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--payloads", help="Parquet table of the run's API responses")
-    source.add_argument("--urls", nargs="+", help="API addresses to request; each is called once and its response stored")
+    source.add_argument("--urls", nargs="+", help="API addresses to request; each up to three times until its response is valid")
+    daily.add_argument("--retry-wait", type=float, default=300.0, help="seconds between requests to the same address")
     daily.add_argument("--lake", required=True)
     daily.add_argument("--run-date", default=dt.date.today().isoformat())
     daily.add_argument("--run-ts", default=None)
@@ -65,10 +65,10 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.job == "daily-refresh":
         if args.urls:
-            payloads = land_responses(spark, args.urls, lake, args.run_date)
+            result = refresh_from_api(spark, args.urls, lake, args.run_date, run_ts, wait=args.retry_wait, geo=not args.no_geo)
         else:
             payloads = spread(spark.read.parquet(args.payloads))
-        result = daily_refresh(spark, payloads, lake, args.run_date, run_ts, geo=not args.no_geo)
+            result = daily_refresh(spark, payloads, lake, args.run_date, run_ts, geo=not args.no_geo)
     elif args.job == "refresh-gold":
         result = gold.refresh_gold(spark, storage.read_snapshot(spark, lake.silver), lake, run_ts)
     elif args.job == "rebuild-silver":

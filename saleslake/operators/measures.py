@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from saleslake.functions.numeric import round_half_even
 from saleslake.schema import TIER_LABELS
+from saleslake.storage import materialize
 
 
 def total(c: str) -> Column:
@@ -95,6 +96,26 @@ def average_rank(df: DataFrame, value: str, out: str = "rank", buckets: int | No
     return df.join(ranks, value)
 
 
+def running_before(df: DataFrame, order: Sequence[str], amount: Column) -> DataFrame:
+    """For each row, the sum of ``amount`` over the rows before it in ``order``: the order columns and ``before``.
+
+    The order columns must tell rows apart.  Only they are sorted; sums run
+    within each sorted partition, and one row per partition carries the total
+    of the partitions before it.
+    """
+    sorted_rows = materialize(
+        df.select(*order, amount.cast("long").alias("_n"))
+        .orderBy(*order)
+        .select(*order, "_n", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_place"))
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sorted_rows.groupBy("_part").agg(F.sum("_n").alias("_n"))
+    totals = totals.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_parts_before"))
+    within = Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    running = sorted_rows.withColumn("_own_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    return running.join(totals, "_part").select(*order, (F.col("_parts_before") + F.col("_own_before")).alias("before"))
+
+
 def share_of_total(df: DataFrame, value: str, out: str = "share", digits: int = 2, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's percentage of the column total, rounded half to even; NULL if the total is 0."""
     if by:

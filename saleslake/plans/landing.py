@@ -3,48 +3,36 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from saleslake import storage
 from saleslake.plans.gold import DEFAULT_RUN_TS, ts_literal
 from saleslake.schema import BRONZE_SCHEMA
+from saleslake.operators.measures import running_before
 from saleslake.operators.partitioning import broadcast_if_small
 from saleslake.sources.payloads import landed_payloads, rejected_payloads, with_validity
 
 DEFAULT_LAND_DATE = "2024-07-01"
 
 
-def response_offsets(landed: DataFrame) -> DataFrame:
-    """For each landing response, how many documents come before it: ``payload_id, before``.
+#: Order in which the documents of a run's responses get their ids; the last column tells responses apart.
+BY_ARRIVAL = ("fetched_at", "payload_id")
 
-    Responses are ordered by (fetched_at, payload_id).  Only their sizes are
-    sorted; the counts run within each sorted partition, and one row per
-    partition carries the total of the partitions before it.
-    """
-    sizes = storage.materialize(
-        landed.select("fetched_at", "payload_id", F.size("items").cast("long").alias("n"))
-        .orderBy("fetched_at", "payload_id")
-        .select("payload_id", "n", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
-    )
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sizes.groupBy("part").agg(F.sum("n").alias("n"))
-    totals = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("parts_before"))
-    within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    running = sizes.withColumn("own_before", F.coalesce(F.sum("n").over(within), F.lit(0)))
-    return running.join(totals, "part").select("payload_id", (F.col("parts_before") + F.col("own_before")).alias("before"))
 
-
-def numbered_documents(payloads: DataFrame, first_id: int, checked: DataFrame | None = None) -> DataFrame:
+def numbered_documents(
+    payloads: DataFrame, first_id: int, checked: DataFrame | None = None, order: Sequence[str] = BY_ARRIVAL
+) -> DataFrame:
     """Documents of the landing responses: ``id, data``.
 
     Each element of a landed array is one document, object or not, as compact
-    JSON text.  Ids start at ``first_id`` and rise without gaps with
-    (fetched_at, payload_id, position in the array); no document is sorted or
-    shuffled for them.
+    JSON text.  Ids start at ``first_id`` and rise without gaps with the
+    response's place in ``order`` and the position in the array; no document
+    is sorted or shuffled for them.
     """
     landed = landed_payloads(payloads, checked)
-    offsets = storage.materialize(response_offsets(landed))
+    offsets = storage.materialize(running_before(landed, order, F.size("items")).select("payload_id", "before"))
     placed = landed.join(broadcast_if_small(offsets, offsets.count()), "payload_id")
     items = placed.select("before", F.posexplode("items").alias("pos", "item"))
     return items.select((F.col("before") + F.col("pos") + F.lit(first_id)).alias("id"), F.to_json("item").alias("data"))
@@ -56,6 +44,7 @@ def land_bronze_partition(
     lake: storage.Lake,
     run_date: str | dt.date = DEFAULT_LAND_DATE,
     run_ts: str | dt.datetime = DEFAULT_RUN_TS,
+    order: Sequence[str] = BY_ARRIVAL,
 ) -> DataFrame:
     """Validate a run's responses and replace bronze partition ``run_date`` with their documents.
 
@@ -79,7 +68,7 @@ def land_bronze_partition(
     try:
         if checked.where("valid").isEmpty():
             raise ValueError(f"no valid API response to land for {run_date}")
-        rows = numbered_documents(payloads, first_id, checked).select(
+        rows = numbered_documents(payloads, first_id, checked, order).select(
             "id", "data", ts_literal(run_ts).alias("ingestion_time"), day.alias("partition_date")
         )
         storage.replace_partitions(rows, lake.bronze, "partition_date")
