@@ -38,6 +38,7 @@ from saleslake.schema import SALE_KEY
 from saleslake.sources import jdbc
 from saleslake.sources.documents import discover_extra_fields as discover, flatten_documents
 from saleslake.sources.payloads import explode_payloads as explode, rejection_reasons, validate_payloads as validate
+from saleslake.streaming.dashboard import stream_kpi_dashboard as stream_dashboard
 from saleslake.streaming.gold import stream_gold_marts as stream_marts
 from saleslake.streaming.landing import stream_land_payloads as stream_land
 from saleslake.streaming.silver import stream_silver_history as stream_silver
@@ -308,6 +309,12 @@ def stream_gold_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_marts(spark, source, lake_for(spark, tables_dir))
 
 
+def stream_kpi_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream ``silver_sales`` into the KPI dashboard; returns its one row."""
+    source = f"{tables_dir.rstrip('/')}/silver_sales*.parquet"
+    return stream_dashboard(spark, source, lake_for(spark, tables_dir))
+
+
 # Database publishing ------------------------------------------------------------
 
 
