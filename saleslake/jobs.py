@@ -21,6 +21,7 @@ from saleslake.operators.partitioning import spread
 from saleslake.operators.geo import add_distance, lookup_region as add_region, repair_coordinates as repair
 from saleslake.plans import analytics, gold
 from saleslake.plans.audit import bronze_load_audit as audit_bronze, quarantine_report as report_quarantine, removable_snapshots, trace_sales
+from saleslake.plans.bi_names import publish_bi_schemas as publish_for_dashboards
 from saleslake.plans.gold import DEFAULT_RUN_TS
 from saleslake.plans.history import backfill_gold_by_day as backfill_gold
 from saleslake.plans.landing import DEFAULT_LAND_DATE
@@ -341,3 +342,8 @@ def publish_gold_to_database(
         rows.append((name, jdbc.read_table(spark, url, name).count()))
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
+
+
+def publish_bi_schemas(spark: SparkSession, tables_dir: str, url: str, run_ts: str | dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Publish silver and gold under the names that dashboards query; counts what each column reads back."""
+    return publish_for_dashboards(spark, read_input(spark, tables_dir, "silver_sales"), url, run_ts)

@@ -137,13 +137,14 @@ def rebuild_silver_history(
     load day wins, and within that day the lowest id.  The quarantine keeps
     ``id, partition_date, date_text`` of the rejected rows.
     """
-    typed = prepare_sales(bronze)  # read once for each of the two tables; the first pass parses the dates only
-    storage.publish(
-        typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text"),
-        lake.quarantine("silver_history_dates"),
-    )
-    kept = dedup_keep_first(typed.where("date_ok"), SALE_KEY, ("partition_date", "id"))
-    return spark.read.parquet(storage.publish(to_silver(kept, run_ts), lake.silver))
+    with storage.stored_for_now(prepare_sales(bronze)) as typed:
+        storage.publish(
+            typed.where(~F.col("date_ok")).select("id", "partition_date", "date_text"),
+            lake.quarantine("silver_history_dates"),
+        )
+        kept = dedup_keep_first(typed.where("date_ok"), SALE_KEY, ("partition_date", "id"))
+        folder = storage.publish(to_silver(kept, run_ts), lake.silver)
+    return spark.read.parquet(folder)
 
 
 def load_identities(bronze: DataFrame) -> dict[str, str]:
@@ -201,7 +202,8 @@ def backfill_silver_by_day(
         good = typed.join(
             F.broadcast(failed.select(F.col("run_date").alias("partition_date"))), "partition_date", "left_anti"
         )
-        rows = rows_with_run_date(good, run_ts)
+        # Deduplication leaves some rows of every day in each task; bring days together, so that each gets few files.
+        rows = rows_with_run_date(good, run_ts).hint("rebalance", "run_date")
         storage.replace_partitions(rows, out_path, "run_date")
         bad_days = {str(r[0]) for r in failed.select("run_date").collect()}
         if bad_days:

@@ -23,6 +23,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +93,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def stored_for_now(df: DataFrame) -> Iterator[DataFrame]:
+    """Write ``df`` once into the shared checkpoint folder for several reads, and delete the files afterwards.
+
+    For large tables that are costly to compute; what is read from it must be
+    written before the block ends.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/for-now-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path, fs = _fs(spark, folder)
+        fs.delete(path, True)
+
+
 def new_version() -> str:
     """A sortable, unique version name: nanosecond clock, then a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
