@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+from bisect import bisect_left
 from functools import lru_cache
 from hashlib import sha256
 
@@ -16,10 +17,12 @@ from saleslake.llm.tables import map_texts
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-#: Strings without a break that are long enough to hold a key and mix letters with digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Strings without a break that are long enough to hold a key.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 #: The same for one part of such a string, between the signs that join names in paths and addresses.
-PART = re.compile(r"(?<![A-Za-z0-9+])(?=[A-Za-z+]*[0-9])(?=[0-9+]*[A-Za-z])[A-Za-z0-9+]{16,}")
+PART = re.compile(r"(?<![A-Za-z0-9+])[A-Za-z0-9+]{16,}")
+#: Keys mix letters with digits, or small letters with capitals.
+MIXED = re.compile(r"(?=.*[A-Za-z])(?=.*[0-9])|(?=.*[a-z])(?=.*[A-Z])")
 #: Digests of the usual lengths (MD5 to SHA-512) and UUIDs: random by nature, but not secret.
 DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})\Z")
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z")
@@ -45,13 +48,16 @@ def find_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: floa
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = [(start, end) for start, _, end in spans]
+    starts, reach = [], [0]  # where known secrets start, and how far they reach up to there
+    for start, _, end in sorted(spans):
+        starts.append(start)
+        reach.append(max(reach[-1], end))
 
     def is_random(m: re.Match) -> bool:
         word = m[0]
-        if DIGEST.match(word) or UUID.match(word) or IDENTIFIER.match(word):
+        if not MIXED.match(word) or DIGEST.match(word) or UUID.match(word) or IDENTIFIER.match(word):
             return False
-        if any(start < m.end() and m.start() < end for start, end in known):
+        if reach[bisect_left(starts, m.end())] > m.start():
             return False
         return len(word) <= max_chars_per_token * len(encoding.encode_ordinary(word))
 
@@ -65,8 +71,8 @@ def scan_secrets(docs: DataFrame, ranks_path: str, max_chars_per_token: float =
     """Find secrets in every whole text.
 
     Text that people write takes few tokens for its length; a random string
-    takes many. A string of 16 or more characters that mixes letters and digits
-    counts as a secret if it has at most ``max_chars_per_token`` characters per
+    takes many. A string of 16 or more characters that mixes letters with digits,
+    or small letters with capitals, counts as a secret if it has at most ``max_chars_per_token`` characters per
     token and is no known digest, UUID or readable identifier, nor part of a
     secret found by its format. In a longer string that is readable on the
     whole, such as an address with a key at its end, each part between ``/``,
