@@ -15,8 +15,8 @@ UPPER = bytes(range(65, 91))
 NOT_DIGITS = bytes(b for b in range(256) if not 48 <= b < 58)
 NOT_SYMBOLS = bytes(b for b in range(256) if b not in b"#*$%&|<>{}[]\\^~=_")
 NOT_CRIES = bytes(b for b in range(256) if b not in b"!?")
-#: Largest number of labelled documents, and of lines of each, that a model is fitted to.
-TRAINING_DOCS, TRAINING_LINES = 6000, 200
+#: Largest number of labelled documents that a model is fitted to.
+TRAINING_DOCS = 6000
 #: A document whose score reaches this counts as good.
 GOOD = 0.7
 
@@ -156,8 +156,7 @@ def is_held_out(doc_id: str = "doc_id"):
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> LineField | None:
     """Fit a field to at most ``max_docs`` labelled documents, chosen by a hash of their id, none of them held out.
 
-    Only the first ``TRAINING_LINES`` lines of a training document are used;
-    scores always read whole texts. None if no document has a label.
+    Whole texts are used, as bad parts may come late. None if no document has a label.
     """
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out()).groupBy("doc_id").agg(F.min("quality").alias("__quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
@@ -165,7 +164,7 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
     def make():
         def compute(texts: list[str]) -> dict:
             own = [text_lines(t) for t in texts]
-            return {"features": [f[:TRAINING_LINES].tobytes() for f, _ in own], "lengths": [n[:TRAINING_LINES].tobytes() for _, n in own]}
+            return {"features": [f.tobytes() for f, _ in own], "lengths": [n.tobytes() for _, n in own]}
 
         return compute
 

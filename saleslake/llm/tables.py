@@ -51,11 +51,12 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[list[str]], dict]], sc
 
     ``make()`` runs once per task and returns a function from a list of texts
     (null: empty) to the new columns, a dict of equally long lists. ``schema``
-    declares them. All other columns of ``df`` are kept.
+    declares them. All other columns of ``df`` are kept, but for those with the
+    name of a new one.
     """
-    kept = [c for c in df.columns if keep_text or c != "text"]
-    declared = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept), schema])
     new = [part.split()[0] for part in schema.split(", ")]
+    kept = [c for c in df.columns if (keep_text or c != "text") and c.lower() not in map(str.lower, new)]
+    declared = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept), schema])
     types = _arrow_types(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
