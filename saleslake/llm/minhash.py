@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_digest
 
@@ -125,21 +125,27 @@ def candidate_links(reps: DataFrame, work: Workspace, longest_list: int = LONGES
     connected, through that one.
     """
     keys = F.transform(F.sequence(F.lit(0), F.lit(SUBKEYS - 1)), lambda i: F.xxhash64(i, F.substring("keys", i * 8 + 1, F.lit(8))))
-    entries, found, depth = reps.select("rep", "sketch", F.explode(keys).alias("key")), [], 0
+    sketches = reps.select("rep", "sketch")
+    entries, found, depth = reps.select("rep", F.explode(keys).alias("key")), [], 0
     while True:
         sizes = work.store(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-        listed = entries.join(sizes.where(F.col("n") <= longest_list), "key")
-        found.append(work.store(listed.select("key", "rep", "sketch").repartition("key").sortWithinPartitions("key").mapInArrow(connect_lists, "a long, b long").where("a <> b").distinct()))
+
+        def listed(condition: Column) -> DataFrame:
+            # Only ids are matched with the lists, which grow with the corpus; sketches follow for the few that are listed.
+            return entries.join(sizes.where(condition).select("key").hint("merge"), "key").join(sketches.hint("merge"), "rep")
+
+        short = listed(F.col("n") <= longest_list).repartition("key").sortWithinPartitions("key")
+        found.append(work.store(short.select("key", "rep", "sketch").mapInArrow(connect_lists, "a long, b long").where("a <> b").distinct()))
         if sizes.where(F.col("n") > longest_list).isEmpty():
             return reduce(DataFrame.unionAll, found)
         depth += 1
-        long = work.store(entries.join(sizes.where(F.col("n") > longest_list), "key"))
+        long = work.store(listed(F.col("n") > longest_list))
         leaders = work.store(long.groupBy("key").agg(F.min_by(F.struct("rep", "sketch"), F.xxhash64("rep", "key")).alias("leader")))
         compared = work.store(long.join(leaders, "key").select("key", "rep", "sketch", F.col("leader.rep").alias("lead"), F.col("leader.sketch").alias("other")).mapInArrow(_equal_minhashes, "key long, rep long, sketch binary, lead long, equal int"))
         found.append(compared.where((F.col("equal") >= ALIKE) & (F.col("rep") != F.col("lead"))).select(F.col("rep").alias("a"), F.col("lead").alias("b")))
         places = [[(HALF + JOINED * t + i * (2 * depth - 1)) % HASHES + 1 for i in range(JOINED)] for t in range(SUBKEYS)]
         finer = [F.xxhash64("key", F.lit(t), F.concat(*(F.substring("sketch", p, 1) for p in own))) for t, own in enumerate(places)]
-        entries = compared.where((F.col("equal") < CLOSE) & (F.col("rep") != F.col("lead"))).select("rep", "sketch", F.explode(F.array(*finer)).alias("key"))
+        entries = compared.where((F.col("equal") < CLOSE) & (F.col("rep") != F.col("lead"))).select("rep", F.explode(F.array(*finer)).alias("key"))
 
 
 def _equal_minhashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
