@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from saleslake.functions.numeric import round_half_even
@@ -40,60 +39,35 @@ def average_rank(df: DataFrame, value: str, out: str = "rank", buckets: int | No
     """Add the descending rank of ``value`` as a double; ties share their mean position.
 
     For values 10, 7, 7, 3 the ranks are 1, 2.5, 2.5, 4, so n rows always sum
-    to n(n+1)/2.  The rank of a value is (rows with a greater value) plus
-    (ties + 1) / 2.  Distinct values are split into ``buckets`` contiguous
-    value ranges at approximate quantiles; each range is ranked in its own
-    window partition, and the row counts of the ranges before it are added as
-    an offset, so no single task sees every group.
+    to n(n+1)/2.  Rows without a value are dropped.  Rows are dealt into
+    ``buckets`` ranges of about the same size and ranked within them.  Equal
+    values may lie in several ranges, so that a value that most rows share
+    isn't ranked by one task; a table with two rows per range settles those.
     """
-    spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value)
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
-
-    edges: list[float] = []
-    if n_buckets > 1:
-        fractions = [i / n_buckets for i in range(1, n_buckets)]
-        row = counts.agg(F.percentile_approx(value, fractions, 10000).alias("q")).first()
-        if row is not None and row["q"] is not None:
-            edges = sorted({float(q) for q in row["q"]})
-    if edges:
-        # Bucketizer finds each value's range by binary search.  It numbers
-        # ranges upwards; reversing the number puts the largest values first.
-        splits = [float("-inf"), *edges, float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(counts)
-        bucketed = bucketed.withColumn("_bucket", (F.lit(len(splits) - 2) - F.col("_range")).cast("int")).drop("_range")
-    else:
-        bucketed = counts.withColumn("_bucket", F.lit(0))
-
-    before_in_bucket = F.coalesce(
-        F.sum("_ties").over(
-            Window.partitionBy("_bucket").orderBy(v.desc()).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
-    )
-    within = bucketed.withColumn("_before", before_in_bucket)
-
-    # At most len(edges) + 1 rows: small by construction, so a broadcast is safe.
-    offsets = (
-        bucketed.groupBy("_bucket")
-        .agg(F.sum("_ties").alias("_bucket_rows"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_bucket_rows").over(
-                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
+    order = [v.desc(), F.xxhash64(*df.columns)]
+    rows = df.where(v.isNotNull())
+    rows = rows.repartitionByRange(buckets, *order) if buckets else rows.repartitionByRange(*order)
+    down = Window.partitionBy("_range").orderBy(v.desc())
+    ranked = materialize(
+        rows.withColumn("_range", F.spark_partition_id()).select(
+            "*",
+            F.rank().over(down).alias("_place"),
+            F.count(F.lit(1)).over(down.rangeBetween(Window.currentRow, Window.currentRow)).alias("_ties"),
         )
-        .select("_bucket", "_offset")
     )
-    ranks = within.join(F.broadcast(offsets), "_bucket").select(
-        value,
-        (F.col("_offset") + F.col("_before") + (F.col("_ties") + 1) / 2.0).cast("double").alias(out),
-    )
-    return df.join(ranks, value)
+
+    # One row per range: small by construction, so the broadcasts below are safe.
+    ends = F.struct(v.alias("value"), "_place", "_ties")
+    ranges = ranked.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.array_distinct(F.array(F.min(ends), F.max(ends))).alias("_ends"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("_range", "_ends", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    borders = ranges.select("_before", F.explode("_ends").alias("_end")).groupBy(F.col("_end.value").alias(value))
+    borders = borders.agg(F.min(F.col("_before") + F.col("_end._place")).alias("_first"), F.sum("_end._ties").alias("_all_ties"))
+
+    placed = ranked.join(F.broadcast(ranges.drop("_ends")), "_range").join(F.broadcast(borders), value, "left")
+    first, ties = F.coalesce("_first", F.col("_before") + F.col("_place")), F.coalesce("_all_ties", "_ties")
+    return placed.select(*df.columns, (first + (ties - 1) / 2.0).cast("double").alias(out))
 
 
 def running_before(df: DataFrame, order: Sequence[str], amount: Column) -> DataFrame:

@@ -28,6 +28,8 @@ from saleslake.operators.measures import average_rank, average_rank_within, equa
 from saleslake.operators.periods import cutoff_date, period_sums, with_growth
 
 DEFAULT_RUN_TS = "2024-07-01 06:00:00"
+#: Products in the mart of best-selling products.
+TOP_PRODUCTS = 20
 
 
 def ts_literal(run_ts: str | dt.datetime) -> Column:
@@ -121,15 +123,19 @@ def finish_monthly(g: DataFrame, run_ts: str | dt.datetime, by: Sequence[str] =
     )
 
 
-def finish_top_products(g: DataFrame, run_ts: str | dt.datetime, k: int = 20, by: Sequence[str] = ()) -> DataFrame:
-    rounded = g.select(
+def finish_products(g: DataFrame, run_ts: str | dt.datetime, by: Sequence[str] = ()) -> DataFrame:
+    return g.select(
         *by,
         "product",
         round_half_even(F.col("total_sales")).alias("total_sales"),
         "sales_count",
         round_half_even(F.col("avg_rating")).alias("avg_rating"),
+        ts_literal(run_ts).alias("updated_at"),
     )
-    return top_k(rounded, "total_sales", "product", k, by).withColumn("updated_at", ts_literal(run_ts))
+
+
+def finish_top_products(g: DataFrame, run_ts: str | dt.datetime, k: int = TOP_PRODUCTS, by: Sequence[str] = ()) -> DataFrame:
+    return top_k(finish_products(g, run_ts, by), "total_sales", "product", k, by)
 
 
 def finish_geo(g: DataFrame, run_ts: str | dt.datetime, by: Sequence[str] = ()) -> DataFrame:
@@ -240,7 +246,7 @@ def mart_monthly(silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS)
 
 
 def mart_top_products(
-    silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS, k: int = 20
+    silver: DataFrame, run_ts: str | dt.datetime = DEFAULT_RUN_TS, k: int = TOP_PRODUCTS
 ) -> DataFrame:
     """The k products with the most rounded revenue (not units); ties by product ascending."""
     return finish_top_products(group_sales(silver, "product"), run_ts, k)
@@ -381,6 +387,8 @@ def build_gold(
 ) -> dict[str, DataFrame]:
     """The named gold tables, with all grouped ones finished from one shared aggregation.
 
+    Beside the published tables, ``products`` names the measures of every product.
+
     ``shared`` takes the place of that aggregation if a caller has it already.
     """
     needs = {
@@ -388,6 +396,7 @@ def build_gold(
         "mart_state": "state",
         "mart_monthly": "month",
         "mart_top_products": "product",
+        "products": "product",
         "mart_geo": "geo",
         "kpi_top_states": "state",
         "kpi_categories": "category",
@@ -405,6 +414,7 @@ def build_gold(
         "mart_state": lambda: finish_state(part("state"), run_ts, by=by),
         "mart_monthly": lambda: finish_monthly(part("month"), run_ts, by=by),
         "mart_top_products": lambda: finish_top_products(part("product"), run_ts, by=by),
+        "products": lambda: finish_products(part("product"), run_ts, by=by),
         "mart_geo": lambda: finish_geo(part("geo"), run_ts, by=by),
         "kpi_dashboard": lambda: kpi_dashboard(silver, run_ts, by=by),
         "kpi_top_states": lambda: finish_top_states(part("state"), run_ts, by=by),

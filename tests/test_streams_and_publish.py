@@ -7,11 +7,12 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from saleslake import jobs, storage
 from saleslake.plans.gold import GOLD_TABLES
 from saleslake.plans.refresh import daily_refresh
-from saleslake.schema import BRONZE_SCHEMA
+from saleslake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from saleslake.sources import jdbc
 from saleslake.plans.sql import read_sql
 from saleslake.streaming.gold import stream_gold_marts
@@ -102,6 +103,26 @@ def test_stream_gold_marts_count_every_sale_once(spark, data_dir, folder):
         assert_same_rows(got, os.path.join(data_dir, folder), read_sql("sales_marts"), False)
 
 
+def test_a_batch_changes_its_own_groups_and_refunds_reopen_the_top_products(spark, data_dir):
+    def sales(prices):
+        rows = spark.createDataFrame(list(prices.items()), "product string, price double")
+        named = {f.name: F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA}
+        return rows.select(*named.values()).coalesce(1)
+
+    src = os.path.join(tempfile.mkdtemp(prefix="refund-stream-"), "sales")
+    lake = fresh_lake(spark, os.path.join(data_dir, "odd"), seed=False)
+    totals = {f"P{i:02d}": 100.0 - i for i in range(30)}
+    for batch in (totals, {"P29": 50.0, "P25": 1.0}, {"P00": -99.0}, {"P27": 8.0}):
+        sales(batch).write.mode("append").parquet(src)
+        if batch is not totals:
+            totals = {p: t + batch.get(p, 0.0) for p, t in totals.items()}
+        rows = stream_gold_marts(spark, src, lake).where("mart = 'mart_top_products'").collect()
+        best = sorted(totals.items(), key=lambda x: (-x[1], x[0]))[:20]
+        assert {r["group_key"]: r["total_sales"] for r in rows} == dict(best)
+    changes = spark.read.parquet(lake.state("product_changes")).groupBy("epoch").count().collect()
+    assert sorted(r["count"] for r in changes) == [1, 1, 2, 30]
+
+
 def test_daily_refresh_and_rerun(spark, tables):
     lake = fresh_lake(spark, tables)
     payloads = jobs.read_input(spark, tables, "api_payloads")
