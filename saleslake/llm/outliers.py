@@ -20,8 +20,11 @@ NAMES = list(MEASURES)
 CHI2_LIMIT = 23.51
 #: Share of a group's documents whose scatter is made as small as possible.
 CORE = 0.75
-#: A group of fewer documents can't tell its outliers from its core, at five documents for each measure.
-LEAST_GROUP = 5 * len(NAMES)
+#: With so many documents, five for each measure, a group's own figures count as much as those of the wider group around it.
+EVEN_GROUP = 5 * len(NAMES)
+PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
+#: Means of the measures and of their products, from which mean and scatter follow.
+MOMENTS = f"array({', '.join(f'avg({m})' for m in [*NAMES, *(f'{NAMES[i]} * {NAMES[j]}' for i, j in PAIRS)])}) AS moments"
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -58,72 +61,85 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return out.withColumn("n_repeat_words", F.coalesce(F.expr(covered), F.lit(0).cast("long"))).drop("windows", "ordered", "again", "placed", "starts")
 
 
-def _distance(mean: list[Column], root: dict[tuple[int, int], Column]) -> Column:
-    """Squared Mahalanobis distance of the measures, by forward substitution with the scatter's Cholesky root."""
+def _distance() -> Column:
+    """Squared Mahalanobis distance of the measures, by forward substitution with the Cholesky root from ``_with_shape``."""
     solved: list[Column] = []
     for i, name in enumerate(NAMES):
-        value = F.col(name) - mean[i]
+        value = F.col(name) - F.col(f"m{i}")
         for j, earlier in enumerate(solved):
-            value = value - root[i, j] * earlier
-        solved.append(value / root[i, i])
+            value = value - F.col(f"r{i}{j}") * earlier
+        solved.append(value / F.col(f"r{i}{i}"))
     total = solved[0] * solved[0]
     for value in solved[1:]:
         total = total + value * value
     return total
 
 
-def _shape(rows: DataFrame, work: Workspace) -> DataFrame:
-    """Mean and Cholesky root of the scatter of each group's rows."""
-    pairs = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
-    means = [F.avg(name).alias(f"m{i}") for i, name in enumerate(NAMES)]
-    products = [F.avg(F.col(NAMES[i]) * F.col(NAMES[j])).alias(f"p{i}{j}") for i, j in pairs]
-    out = work.store(rows.groupBy("group").agg(*means, *products))
-    for i, j in pairs:
-        value = F.col(f"p{i}{j}") - F.col(f"m{i}") * F.col(f"m{j}")
+def _with_shape(groups: DataFrame) -> DataFrame:
+    """Add mean, Cholesky root of the scatter and its ``log_det`` to groups with ``moments``."""
+    out = groups.withColumns({f"m{i}": F.get("moments", F.lit(i)) for i in range(len(NAMES))})
+    for place, (i, j) in enumerate(PAIRS, len(NAMES)):
+        value = F.get("moments", F.lit(place)) - F.col(f"m{i}") * F.col(f"m{j}")
         for k in range(j):
             value = value - F.col(f"r{i}{k}") * F.col(f"r{j}{k}")
         floor = MEASURES[NAMES[i]][1] ** 2
         out = out.withColumn(f"r{i}{j}", F.sqrt(F.greatest(value + floor, F.lit(floor))) if i == j else value / F.col(f"r{j}{j}"))
-    return work.store(out.select("group", *(f"m{i}" for i in range(len(NAMES))), *(f"r{i}{j}" for i, j in pairs)))
+    return out.withColumn("log_det", sum((2 * F.ln(f"r{i}{i}") for i in range(len(NAMES))), F.lit(0.0)))
 
 
-def outlier_distances(stats: DataFrame, work: Workspace, steps: int = 3) -> DataFrame:
-    """Add ``distance`` to the stored ``stats``: how far each row lies from the robust centre of its ``group``.
+def robust_moments(rows: DataFrame, work: Workspace, most_steps: int = 12) -> DataFrame:
+    """``group``, its number of rows ``n`` and the ``moments`` of its core, by minimum covariance determinant.
 
-    Minimum covariance determinant: starting from each group's medians, the
-    rows nearest to the centre give the next mean and scatter, a few times
-    over. Junk can't widen the scatter that is to expose it. All steps are
-    aggregates over groups, so groups may have any size.
+    From two starts, the medians and the plain means, the rows nearest to the
+    centre give the next mean and scatter, until no determinant gets smaller by
+    over a thousandth or after ``most_steps``. The start with the smaller one
+    counts. Junk can't widen the scatter that is to expose it. All steps are
+    aggregates over groups, and groups may have any size. Their figures are
+    stored before each join, so Spark knows whether they are small enough to be
+    sent to all tasks.
     """
-    medians = stats.groupBy("group").agg(*(F.percentile_approx(n, 0.5, 1000).alias(f"m{i}") for i, n in enumerate(NAMES)))
-    mean = [F.col(f"m{i}") for i in range(len(NAMES))]
-    root = {(i, j): F.col(f"r{i}{j}") for i in range(len(NAMES)) for j in range(i + 1)}
-    spread = {(i, j): F.lit(MEASURES[NAMES[i]][1] if i == j else 0.0) for i, j in root}
-    rows = stats.join(medians, "group").select(*stats.columns, _distance(mean, spread).alias("distance"))
-    for _ in range(steps):
-        limits = rows.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = rows.join(limits, "group").where("distance <= limit")
-        rows = stats.join(_shape(core, work), "group").select(*stats.columns, _distance(mean, root).alias("distance"))
-    return rows
-
-
-def compared_with(rows: DataFrame, work: Workspace) -> DataFrame:
-    """Repeat ``rows`` for each ``group`` whose shape they help to estimate; ``judged`` marks the one that judges them.
-
-    Rows of a source with fewer than ``LEAST_GROUP`` documents of a language
-    are judged among all documents of that language, and where these are too
-    few, among all documents. Such wider groups are made only where needed.
+    medians = F.array(*(F.percentile_approx(n, 0.5, 1000) for n in NAMES))
+    plain = work.store(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.expr(MOMENTS), medians.alias("medians")))
+    # Moments without any scatter around the medians: only the least spreads count.
+    still = F.array(*(F.get("medians", F.lit(i)) for i in range(len(NAMES))), *(F.get("medians", F.lit(i)) * F.get("medians", F.lit(j)) for i, j in PAIRS))
+    first = plain.select(F.lit(0).alias("start"), "group", still.alias("moments")).unionAll(plain.select(F.lit(1), "group", "moments"))
+    shapes = work.store(_with_shape(first))
+    for step in range(most_steps):
+        measured = rows.join(shapes, "group").select("start", "group", *NAMES, _distance().alias("distance"))
+        limits = work.store(measured.groupBy("start", "group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")))
+        core = measured.join(limits, ["start", "group"]).where("distance <= limit")
+        before = shapes.select("start", "group", F.col("log_det").alias("before"))
+        shapes = work.store(_with_shape(core.groupBy("start", "group").agg(F.expr(MOMENTS))))
+        if step and shapes.join(before, ["start", "group"]).where("log_det < before - 0.001").isEmpty():
+            break
+    best = shapes.groupBy("group").agg(F.min_by("moments", F.struct("log_det", "start")).alias("moments"))
+    return work.store(plain.select("group", "n").join(best, "group"))
+
+
+def _blend(own: str, wider: str) -> Column:
+    """Moments of a group, mixed with those of the wider group around it: the fewer its rows, the more."""
+    n = F.col(f"{own}.n").cast("double")
+    share = n * n / (n * n + EVEN_GROUP**2)
+    return F.struct(F.col(f"{own}.n"), F.zip_with(f"{own}.moments", f"{wider}.moments", lambda a, b: share * a + (1 - share) * b).alias("moments"))
+
+
+def outlier_distances(stats: DataFrame, work: Workspace) -> DataFrame:
+    """Add ``distance``: how far each row of the stored ``stats`` lies from the robust centre of its language and source.
+
+    The figures of a source are blended with those of its language, and these
+    with those of all rows, by the number of rows. So no single document
+    decides with whom a source is compared.
     """
-    sources = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    sources = work.store(sources.select(F.to_json(F.struct("lang", "source")).alias("own"), F.to_json(F.struct("lang")).alias("language"), "n"))
-    languages = sources.groupBy("language").agg(F.sum("n").alias("n_language"), F.min("n").alias("least_source"))
-    least = languages.agg(F.min("n_language").alias("least_language"))
-    wide = F.when((F.col("n_language") >= LEAST_GROUP) & (F.col("least_source") < LEAST_GROUP), F.col("language"))
-    groups = F.array(F.when(F.col("n") >= LEAST_GROUP, F.col("own")), wide, F.when(F.col("least_language") < LEAST_GROUP, F.lit("all")))
-    groups = work.store(sources.join(languages, "language").crossJoin(F.broadcast(least)).select("own", F.array_compact(groups).alias("groups")))
-    kept = [c for c in rows.columns if c not in ("lang", "source")]
-    joined = rows.withColumn("own", F.to_json(F.struct("lang", "source"))).join(groups, "own")
-    return work.store(joined.select(*kept, F.posexplode("groups").alias("place", "group")).select(*kept, "group", (F.col("place") == 0).alias("judged")))
+    groups = {"own": F.concat(F.lit("source"), F.to_json(F.struct("lang", "source"))), "language": F.concat(F.lit("language"), F.to_json(F.struct("lang"))), "every": F.lit("all")}
+    named = stats.withColumns(groups)
+    moments = robust_moments(named.select(F.explode(F.array(*groups)).alias("group"), *NAMES), work)
+    sources = named.select(*groups).distinct()
+    for name in groups:
+        sources = sources.join(moments.select(F.col("group").alias(name), F.struct("n", "moments").alias(f"{name}_figures")), name)
+    sources = sources.withColumn("language_figures", _blend("language_figures", "every_figures"))
+    sources = sources.select("own", _blend("own_figures", "language_figures")["moments"].alias("moments"))
+    shapes = work.store(_with_shape(sources))
+    return named.join(shapes, "own").select(*stats.columns, _distance().alias("distance"))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, limit: float = CHI2_LIMIT) -> DataFrame:
@@ -132,9 +148,9 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than the share ``max_repeated`` of repeated words. ``kept`` is false for
     these and for robust outliers whose squared distance exceeds ``limit``.
-    Sources with too few documents of a language are compared with the whole
-    language, or with all documents. Fewer than ``LEAST_GROUP`` documents in all
-    have nothing else to be compared with, and may hide outliers.
+    The fewer documents a source has, the more it is compared with its whole
+    language and with all documents. A handful of documents in all has nothing
+    else to be compared with, and may hide outliers.
     Returns ``doc_id``, the counts, ``distance`` (null where the base rules
     fail), ``base_failed`` and ``kept``, one row per document. A null or empty
     text has no words and fails. Null languages and sources are groups of their
@@ -146,7 +162,7 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
     counts = counts.withColumn("base_failed", failed)
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     passed = counts.where(~F.col("base_failed")).select(*shown, "lang", "source", *(F.expr(e).alias(n) for n, (e, _) in MEASURES.items()))
-    judged = outlier_distances(compared_with(passed, work), work).where("judged")
+    judged = outlier_distances(passed, work)
     return judged.select(*shown, "distance", F.lit(False).alias("base_failed"), (F.col("distance") <= limit).alias("kept")).unionAll(
         counts.where("base_failed").select(*shown, F.lit(None).cast("double").alias("distance"), "base_failed", F.lit(False).alias("kept"))
     )

@@ -27,10 +27,13 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A card number by its issuer's first digits and usual groups, at the start of a longer run of digits or after another one.
+#: A card number by its issuer's first digits: as one block of digits, or in the usual groups at the start of a longer run
+#: of digits or after another card.
+ISSUER = "(?:4[0-9]|5[1-5]|2[2-7]|6[05])[0-9]{2}"
 ONE_CARD = (
-    r"(?:(?<![0-9])(?<![0-9][\x20-])|(?<=\G[\x20-]))"
-    r"(?:3[47][0-9]{2}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5}|(?:4[0-9]|5[1-5]|2[2-7]|6[05])[0-9]{2}(?:[\x20-]?[0-9]{4}){3})(?![0-9])"
+    rf"(?:(?<![0-9])(?:3[47][0-9]{{13}}|{ISSUER}[0-9]{{12}})"
+    r"|(?:(?<![0-9])(?<![0-9][\x20-])|(?<=\G[\x20-]))"
+    rf"(?:3[47][0-9]{{2}}[\x20-]?[0-9]{{6}}[\x20-]?[0-9]{{5}}|{ISSUER}(?:[\x20-]?[0-9]{{4}}){{3}}))(?![0-9])"
 )
 #: What is masked, in this order. The last two find numbers that base formats lose in longer runs: one card of several,
 #: and a phone number beside an address or a card.
