@@ -22,6 +22,8 @@ CHI2_LIMIT = 23.51
 CORE = 0.75
 #: With so many documents, five for each measure, a group's own figures count as much as those of the wider group around it.
 EVEN_GROUP = 5 * len(NAMES)
+#: Figures of so many groups, about 200 bytes each, are sent to all tasks; more are joined by shuffling.
+MOST_SENT = 100_000
 PAIRS = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
 #: Means of the measures and of their products, from which mean and scatter follow.
 MOMENTS = f"array({', '.join(f'avg({m})' for m in [*NAMES, *(f'{NAMES[i]} * {NAMES[j]}' for i, j in PAIRS)])}) AS moments"
@@ -87,6 +89,11 @@ def _with_shape(groups: DataFrame) -> DataFrame:
     return out.withColumn("log_det", sum((2 * F.ln(f"r{i}{i}") for i in range(len(NAMES))), F.lit(0.0)))
 
 
+def _sent(groups: DataFrame) -> DataFrame:
+    """Stored figures of groups, sent to all tasks if they are few, so that a large group's rows stay where they are."""
+    return F.broadcast(groups) if groups.count() <= MOST_SENT else groups
+
+
 def robust_moments(rows: DataFrame, work: Workspace, most_steps: int = 12) -> DataFrame:
     """``group``, its number of rows ``n`` and the ``moments`` of its core, by minimum covariance determinant.
 
@@ -94,9 +101,7 @@ def robust_moments(rows: DataFrame, work: Workspace, most_steps: int = 12) -> Da
     centre give the next mean and scatter, until no determinant gets smaller by
     over a thousandth or after ``most_steps``. The start with the smaller one
     counts. Junk can't widen the scatter that is to expose it. All steps are
-    aggregates over groups, and groups may have any size. Their figures are
-    stored before each join, so Spark knows whether they are small enough to be
-    sent to all tasks.
+    aggregates over groups, and groups may have any size.
     """
     medians = F.array(*(F.percentile_approx(n, 0.5, 1000) for n in NAMES))
     plain = work.store(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.expr(MOMENTS), medians.alias("medians")))
@@ -105,9 +110,9 @@ def robust_moments(rows: DataFrame, work: Workspace, most_steps: int = 12) -> Da
     first = plain.select(F.lit(0).alias("start"), "group", still.alias("moments")).unionAll(plain.select(F.lit(1), "group", "moments"))
     shapes = work.store(_with_shape(first))
     for step in range(most_steps):
-        measured = rows.join(shapes, "group").select("start", "group", *NAMES, _distance().alias("distance"))
+        measured = rows.join(_sent(shapes), "group").select("start", "group", *NAMES, _distance().alias("distance"))
         limits = work.store(measured.groupBy("start", "group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")))
-        core = measured.join(limits, ["start", "group"]).where("distance <= limit")
+        core = measured.join(_sent(limits), ["start", "group"]).where("distance <= limit")
         before = shapes.select("start", "group", F.col("log_det").alias("before"))
         shapes = work.store(_with_shape(core.groupBy("start", "group").agg(F.expr(MOMENTS))))
         if step and shapes.join(before, ["start", "group"]).where("log_det < before - 0.001").isEmpty():
@@ -139,7 +144,7 @@ def outlier_distances(stats: DataFrame, work: Workspace) -> DataFrame:
     sources = sources.withColumn("language_figures", _blend("language_figures", "every_figures"))
     sources = sources.select("own", _blend("own_figures", "language_figures")["moments"].alias("moments"))
     shapes = work.store(_with_shape(sources))
-    return named.join(shapes, "own").select(*stats.columns, _distance().alias("distance"))
+    return named.join(_sent(shapes), "own").select(*stats.columns, _distance().alias("distance"))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, limit: float = CHI2_LIMIT) -> DataFrame:
