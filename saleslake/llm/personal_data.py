@@ -121,22 +121,26 @@ def _with_matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     return out.select(*docs.columns, *(F.when(F.col(k).isNotNull(), _matches(k)).alias(k) for k in patterns))
 
 
-def _mask_where(docs: DataFrame, text: str, kind: str, pattern: str, holds) -> DataFrame:
-    """Mask the matches for which ``holds(match, before, after)``, without changing the text's length."""
+def _mask_where(docs: DataFrame, text: str, kind: str, pattern: str, holds, found: Column | None = None) -> DataFrame:
+    """Mask the matches for which ``holds(match, before, after)``, without changing the text's length.
+
+    Where the matches of a text are known already as ``found``, one without any isn't searched again.
+    """
 
     def shown(part: Column, i: Column) -> Column:
         mask = F.rpad(F.lit(MASKS[kind]), F.length(part), F.lit(REST))
         return F.when((i % 2 == 1) & holds(part, *_context(F.col("__parts"), i)), mask).otherwise(part)
 
-    out = docs.withColumn("__parts", _parts(F.col(text), pattern))
+    parts = _parts(F.col(text), pattern)
+    out = docs.withColumn("__parts", parts if found is None else F.when(found.isNotNull(), parts))
     masked = F.array_join(F.transform("__parts", shown), "")
     return out.withColumn(text, F.when(F.col("__parts").isNull(), F.col(text)).otherwise(masked)).drop("__parts")
 
 
-def _mask_formats(docs: DataFrame, text: str) -> DataFrame:
-    """Mask all numbers and addresses of a known format in the column ``text``."""
+def _mask_formats(docs: DataFrame, text: str, searched: bool = False) -> DataFrame:
+    """Mask all numbers and addresses of a known format in the column ``text``; if ``searched``, columns named by kind have the matches."""
     for kind, pattern in GENERATORS:
-        docs = _mask_where(docs, text, kind, pattern, lambda match, *_, kind=kind: is_valid(kind, match))
+        docs = _mask_where(docs, text, kind, pattern, lambda match, *_, kind=kind: is_valid(kind, match), F.col(kind) if searched else None)
     return docs
 
 
@@ -276,7 +280,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.9) -> DataFrame:
     """
     work = Workspace(docs.sparkSession)
     base = _with_matches(docs.select("doc_id", _clean(F.col("text")).alias("text")), PATTERNS)
-    rest = _with_matches(_mask_formats(base, "text"), {"masked": f"[{''.join(MASKS.values())}]{REST}*+", "candidate": CANDIDATE})
+    rest = _with_matches(_mask_formats(base, "text", searched=True), {"masked": f"[{''.join(MASKS.values())}]{REST}*+", "candidate": CANDIDATE})
     found = work.store(rest.drop("text"))
     model, limit = fit(found, precision)
     spans = lambda kind, valid: F.transform(F.filter(F.coalesce(F.col(kind), F.array()), valid), lambda m: F.shiftleft(m["start"], 32) + m["end"])
