@@ -22,9 +22,12 @@ from saleslake.operators.geo import add_distance, lookup_region as add_region, r
 from saleslake.plans import analytics, gold
 from saleslake.plans.audit import bronze_load_audit as audit_bronze, quarantine_report as report_quarantine, removable_snapshots, trace_sales
 from saleslake.plans.bi_names import publish_bi_schemas as publish_for_dashboards
+from saleslake.plans.changes import monthly_sales_as_reported as as_reported, sale_change_history as change_history
+from saleslake.plans.forecast import forecast_category_orders as forecast_orders
 from saleslake.plans.gold import DEFAULT_RUN_TS
 from saleslake.plans.history import backfill_gold_by_day as backfill_gold
 from saleslake.plans.landing import DEFAULT_LAND_DATE
+from saleslake.plans.repairs import flag_price_outliers as price_outliers, recover_unread_values as recover_values
 from saleslake.plans.silver import (
     DEFAULT_SILVER_DATE,
     backfill_silver_by_day as backfill,
@@ -165,6 +168,16 @@ def snapshot_retention(spark: SparkSession, tables_dir: str, keep: int = 7) -> D
     return removable_snapshots(read_input(spark, tables_dir, "table_snapshots"), keep)
 
 
+def recover_unread_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze dates and numbers that silver discards although their meaning is plain, with the right value."""
+    return recover_values(flatten_documents(read_input(spark, tables_dir, "bronze_sales"), keep=("id",)))
+
+
+def monthly_sales_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue and orders as every load day would have reported them."""
+    return as_reported(prepare_sales(read_input(spark, tables_dir, "bronze_sales")))
+
+
 # Silver builds --------------------------------------------------------------
 
 
@@ -229,6 +242,11 @@ def upsert_silver_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert(spark, read_input(spark, tables_dir, "bronze_sales"), lake_for(spark, tables_dir))
 
 
+def sale_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each sale, with the load days between which silver held it."""
+    return change_history(spark, read_input(spark, tables_dir, "bronze_sales"), lake_for(spark, tables_dir))
+
+
 # Gold -------------------------------------------------------------------------
 
 
@@ -288,6 +306,16 @@ silver_quality_report = _silver_view(analytics.silver_quality_report)
 sales_cube = _silver_view(analytics.sales_cube)
 
 
+def flag_price_outliers(spark: SparkSession, tables_dir: str, factor: float = 10.0) -> DataFrame:
+    """Silver sales priced far from what their product usually costs."""
+    return price_outliers(read_input(spark, tables_dir, "silver_sales"), factor)
+
+
+def forecast_category_orders(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Expected daily orders of each category for the next ``days``, and for the last ``days`` as a test."""
+    return forecast_orders(read_input(spark, tables_dir, "silver_sales"), days)
+
+
 # Streams ----------------------------------------------------------------------
 
 

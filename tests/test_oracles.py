@@ -30,6 +30,7 @@ CASES = [
     (jobs.silver_quality_report, "silver_quality_report", False),
     (jobs.sales_cube, "sales_cube", False),
     (jobs.snapshot_retention, "snapshot_retention", False),
+    (jobs.flag_price_outliers, "flag_price_outliers", False),
 ]
 
 
