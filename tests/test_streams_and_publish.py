@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from saleslake import jobs, storage
 from saleslake.plans.gold import GOLD_TABLES
 from saleslake.plans.refresh import daily_refresh
-from saleslake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
+from saleslake.schema import BRONZE_SCHEMA, PAYLOAD_SCHEMA, SILVER_SCHEMA
 from saleslake.sources import jdbc
 from saleslake.plans.sql import read_sql
 from saleslake.streaming.gold import stream_gold_marts
@@ -202,6 +202,27 @@ def test_stream_landing_replaces_a_retried_url_across_batches(spark, tables):
     assert len(rows) == len(brute_items(later))
 
 
+def test_stream_landing_takes_any_payload_id(spark):
+    from saleslake.streaming.landing import _land_batch
+
+    lake = storage.Lake.fresh(spark, "large-ids")
+    target = lake.path("bronze", "streamed")
+
+    def land(epoch, *responses):
+        rows = [(i, url, dt.datetime(2024, 7, 1, 3), 200, body) for i, url, body in responses]
+        _land_batch(spark.createDataFrame(rows, PAYLOAD_SCHEMA), epoch, lake, target)
+        landed = storage.read_partitioned(spark, target, BRONZE_SCHEMA).collect()
+        assert len({r["id"] for r in landed}) == len(landed)
+        return sorted(r["data"] for r in landed)
+
+    top = 2**63 - 1
+    first = [(7, "a", "[1,2]"), (2**32, "b", "[3]"), (top - 1, "c", "[4,5]"), (-5, "d", "[6]")]
+    assert land(0, *first) == ["1", "2", "3", "4", "5", "6"]
+    assert land(0, *first) == ["1", "2", "3", "4", "5", "6"]  # replayed
+    assert land(1, (2**40, "e", "[7]")) == ["1", "2", "3", "4", "5", "6", "7"]
+    assert land(2, (top, "c", "[8]"), (2**33, "a", "[9]"), (2**31, "b", "[0]")) == ["3", "6", "7", "8", "9"]
+
+
 def test_stream_landing_batch_replay_is_idempotent(spark, tables):
     from saleslake.streaming.landing import _land_batch
 
