@@ -71,8 +71,9 @@ def _update(batch: DataFrame, epoch: int, lake: storage.Lake) -> None:
         earlier = spark.read.parquet(at("dates", epoch - 1)).join(dates.select(F.col("day").alias("_day")), same_day, "left_anti")
         dates = dates.unionByName(earlier)
         counts = counts.unionAll(spark.read.parquet(at("counts", epoch - 1))).groupBy("kind").agg(F.sum("n").alias("n"))
-    dates.coalesce(1).write.mode("overwrite").parquet(at("dates", epoch))
-    counts.coalesce(1).write.mode("overwrite").parquet(at("counts", epoch))
+    # One small file each. A coalesce would update the state of all groups in a single task.
+    dates.repartition(1).write.mode("overwrite").parquet(at("dates", epoch))
+    counts.repartition(1).write.mode("overwrite").parquet(at("counts", epoch))
     changed.unpersist()
     storage.publish(dashboard(spark.read.parquet(at("dates", epoch)), spark.read.parquet(at("counts", epoch))), lake.gold("kpi_dashboard_stream"))
 

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from saleslake import storage
@@ -47,3 +48,24 @@ def test_any_order_and_a_stop_give_the_same_dashboard(spark, data_dir, folder, m
     part(new).coalesce(1).write.mode("append").parquet(src)
     check(silver)
     check(silver.where(F.lit(True)))
+
+
+def test_groups_are_updated_by_many_tasks(spark):
+    silver = spark.range(40).selectExpr(
+        "concat('s', id % 3) AS state", "concat('p', id) AS product", "'c' AS category", "concat('v', id % 7) AS seller",
+        "1.5D AS price", "4D AS rating", "2D AS freight", "date_add(DATE'2024-06-01', CAST(id AS INT)) AS purchase_date",
+    )
+    lake, numbers = storage.Lake.fresh(spark, "kpi-tasks"), spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        numbers.add(TaskContext.get().partitionId())
+        yield from batches
+
+    groups = dashboard.changed_groups(silver).repartition(5)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stream's batches
+    try:
+        dashboard._update(groups.mapInArrow(noted, groups.schema), 0, lake)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert numbers.value == 0 + 1 + 2 + 3 + 4  # a single task for all would have number 0
