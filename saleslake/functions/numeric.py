@@ -13,10 +13,13 @@ _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def to_number(c: Column) -> Column:
-    """Text to double; junk, infinities and overflow become NULL, never NaN."""
+    """Text to double; junk, infinities and overflow become NULL, never NaN.
+
+    ``nullif`` reads its first argument once, where a ``when`` on the number would parse the text again.
+    """
     s = strip_text(c)
     d = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
-    return F.when(F.abs(d) != F.lit(float("inf")), d)
+    return F.nullif(F.nullif(d, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def round_half_even(c: Column, digits: int = 2) -> Column:

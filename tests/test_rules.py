@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.dates import date_ok, parse_dmy
 from saleslake.functions.numeric import round_half_even, to_number
-from saleslake.functions.text import clean_text
+from saleslake.functions.text import clean_text, title_case
 from saleslake.operators.measures import average_rank, equal_width_tiers, share_of_total, top_k
 from saleslake.plans import analytics, gold
 from saleslake.schema import SILVER_SCHEMA
@@ -32,6 +32,19 @@ def test_numbers(spark):
     assert col_of(spark, values, to_number) == [2.5, 1000.0, None, None, None, None, -0.5, 7.0, None, None, None, None, None, 5.0]
 
 
+def test_a_number_is_parsed_once(spark):
+    df = spark.range(3).select(F.col("id").cast("string").alias("v")).select(to_number(F.col("v")).alias("n"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("rlike") == 1, plan
+
+
+def test_title_case_does_not_depend_on_other_letters_in_the_text(spark):
+    every = [f"{a}{chr(i)}{b}" for i in range(1, 256) for a, b in (("", ""), ("aB", "cD"), ("1", "É_é"), ("x ", " Y"))]
+    texts = [*every, "a\0 b", "\0 cD", "ñANDÚ\tmeSA\nx", ""]
+    beside_others = col_of(spark, texts, lambda c: title_case(F.concat(c, F.lit(" ж"))))
+    assert [t + " Ж" for t in col_of(spark, texts, title_case)] == beside_others
+
+
 def test_dates(spark):
     values = ["1/2/2021", "01/02/2021", "", None, "31/02/2024", "2024-03-05", "05-03-2024", " 1/2/2021", "001/02/2021"]
     assert col_of(spark, values, parse_dmy) == [dt.date(2021, 2, 1), dt.date(2021, 2, 1), None, None, None, None, None, None, None]
